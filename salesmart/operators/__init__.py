@@ -3,11 +3,13 @@
 from salesmart.operators.asof import join_as_of
 from salesmart.operators.dates import date_bounds, date_spine
 from salesmart.operators.filters import keep_positive
+from salesmart.operators.graph import connected_components
 from salesmart.operators.lookup import lookup, lookup_date
+from salesmart.operators.rank import global_position
 from salesmart.operators.skew import hot_keys
 from salesmart.operators.versions import history, latest, tie_order
 
 __all__ = [
-    "date_bounds", "date_spine", "history", "hot_keys", "join_as_of", "keep_positive",
+    "connected_components", "date_bounds", "date_spine", "global_position", "history", "hot_keys", "join_as_of", "keep_positive",
     "latest", "lookup", "lookup_date", "tie_order",
 ]

@@ -69,11 +69,14 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
 
 def fact_sales(silver_orders: DataFrame, customers: DataFrame, products: DataFrame,
                stores: DataFrame, calendar: DataFrame,
-               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """The sales fact from silver orders and the four dimensions."""
+               hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The sales fact from silver orders and the four dimensions.
+
+    ``keep`` names extra order columns (such as the business ids) to carry along.
+    """
     orders = silver_orders.select(
         "OrderID", "CustomerID", "ProductID", "StoreID", "OrderDate", "Quantity",
-        "UnitPrice", "OrderStatus")
+        "UnitPrice", "OrderStatus", *[F.col(c).alias(f"_order_{c}") for c in keep])
     hist = customers.select("CustomerID", "EffectiveStart", "CustomerKey")
     facts = join_as_of(orders, hist, ["CustomerID"], "OrderDate", "EffectiveStart",
                        ["CustomerKey"], hot_rows=hot_rows)
@@ -83,4 +86,5 @@ def fact_sales(silver_orders: DataFrame, customers: DataFrame, products: DataFra
     return (facts
             .withColumn("SalesKey", surrogate_key("OrderID", "ProductID"))
             .withColumn("SalesAmount", line_amount("Quantity", "UnitPrice"))
-            .select(*FACT_COLUMNS))
+            .select(*FACT_COLUMNS, *[f"_order_{c}" for c in keep])
+            .withColumnsRenamed({f"_order_{c}": c for c in keep}))
