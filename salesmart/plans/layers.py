@@ -140,3 +140,28 @@ GOLD_DIM_PRODUCT_SQL = with_core("SELECT * FROM gold_dim_product")
 GOLD_DIM_STORE_SQL = with_core("SELECT * FROM gold_dim_store")
 GOLD_DIM_DATE_SQL = with_core("SELECT * FROM gold_dim_date")
 GOLD_FACT_SALES_SQL = with_core("SELECT * FROM gold_fact_sales")
+
+
+def table_overwrite(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write silver stores as table lake_test.stores at an explicit folder, then replace
+    it with a different schema (Region dropped, RowCount added); read it back by name."""
+    from pyspark.sql import functions as F
+
+    model = SalesModel.from_feeds(spark, feed_dir)
+    lake = Lake.in_work_root(spark, "lake-test")
+    stores = model.silver_stores
+    lake.write(stores, "lake_test", "stores")
+    counts = (model.raw_stores.groupBy("StoreID").agg(F.count(F.lit(1)).alias("RowCount"))
+              .withColumnRenamed("StoreID", "_id"))
+    second = (stores.join(counts, stores["StoreID"].eqNullSafe(counts["_id"]), "left")
+              .select("StoreID", "StoreName", "City", "State", LINEAGE_COLUMN, "RowCount"))
+    return lake.write(second, "lake_test", "stores")
+
+
+LINEAGE_COLUMN = "SourcePath"
+
+TABLE_OVERWRITE_SQL = with_core("""
+SELECT s.StoreID, s.StoreName, s.City, s.State, s.SourcePath, c.n AS RowCount
+FROM silver_stores s
+JOIN (SELECT StoreID, count(*) AS n FROM store_feed GROUP BY StoreID) c
+  ON c.StoreID IS NOT DISTINCT FROM s.StoreID""")
