@@ -35,11 +35,11 @@ from salesmart.plans.silver import chosen_versions, silver, silver_columns
 from salesmart.session import use_utc
 from salesmart.sources.lake import Lake
 
-BUCKETS = 64
 BUCKET = "_bucket"
+BUCKETS_PROPERTY = "salesmart.buckets"
 
 
-def bucket_of(*keys: str, buckets: int = BUCKETS) -> F.Column:
+def bucket_of(*keys: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -48,10 +48,32 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> F.Column:
 
 
 class BucketedTable:
-    """A lake table partitioned by a hash bucket of its key, updated bucket by bucket."""
+    """A lake table partitioned by a hash bucket of its key, updated bucket by bucket.
 
-    def __init__(self, lake: Lake, layer: str, name: str, keys: list[str]):
+    The bucket count is fixed when the table is created (default: the session's shuffle
+    partitions) and stored as a table property, so later merges, in any session, hash
+    keys the same way.
+    """
+
+    def __init__(self, lake: Lake, layer: str, name: str, keys: list[str],
+                 buckets: int | None = None):
         self.lake, self.layer, self.name, self.keys = lake, layer, name, keys
+        self._buckets = buckets
+
+    @property
+    def full_name(self) -> str:
+        return self.lake.table_name(self.layer, self.name)
+
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None and self.lake.exists(self.layer, self.name):
+            props = {r[0]: r[1] for r in
+                     self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()}
+            if BUCKETS_PROPERTY in props:
+                self._buckets = int(props[BUCKETS_PROPERTY])
+        if self._buckets is None:
+            self._buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
 
     @property
     def spark(self) -> SparkSession:
@@ -59,12 +81,15 @@ class BucketedTable:
 
     def create(self, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df``."""
-        rows = df.withColumn(BUCKET, bucket_of(*self.keys))
+        buckets = self.buckets
+        rows = df.withColumn(BUCKET, bucket_of(*self.keys, buckets=buckets))
         self.lake._ensure_database(self.lake.database(self.layer),
                                    f"{self.lake.root}/_db/{self.layer}")
         (rows.write.format(self.lake.fmt).mode("overwrite").partitionBy(BUCKET)
          .option("path", self.lake.path(self.layer, self.name))
-         .saveAsTable(self.lake.table_name(self.layer, self.name)))
+         .saveAsTable(self.full_name))
+        self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES "
+                       f"('{BUCKETS_PROPERTY}' = '{buckets}')")
         return self.read()
 
     def read(self) -> DataFrame:
@@ -79,22 +104,22 @@ class BucketedTable:
     def replace_keys(self, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Replace all rows of ``keys`` by ``new_rows``; rewrite only their buckets."""
         cur = self.read()
-        k = keys.select(*self.keys).distinct().withColumn(BUCKET, bucket_of(*self.keys))
+        k = keys.select(*self.keys).distinct().withColumn(
+            BUCKET, bucket_of(*self.keys, buckets=self.buckets))
         touched = k.select(BUCKET).distinct()
         kept = (cur.join(touched, BUCKET, "left_semi")
                 .join(k.drop(BUCKET), _null_safe(cur, k, self.keys), "left_anti"))
-        fresh = new_rows.withColumn(BUCKET, bucket_of(*self.keys))
+        fresh = new_rows.withColumn(BUCKET, bucket_of(*self.keys, buckets=self.buckets))
         out = kept.unionByName(fresh.select(*cur.columns))
         # Materialise before writing: the rows come from the files being replaced.
         out = out.checkpoint(eager=True)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            out.select(*cur.columns).write.insertInto(
-                self.lake.table_name(self.layer, self.name), overwrite=True)
+            out.select(*cur.columns).write.insertInto(self.full_name, overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        self.spark.catalog.refreshTable(self.lake.table_name(self.layer, self.name))
+        self.spark.catalog.refreshTable(self.full_name)
         return self.read()
 
 
@@ -123,16 +148,17 @@ def silver_from_state(state: DataFrame) -> DataFrame:
     return with_amount(valid, ORDERS).select(*silver_columns(ORDERS))
 
 
-def orders_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Silver orders of the first two batches, then the third merged in by OrderID."""
+def orders_merge(spark: SparkSession, feed_dir: str, repeats: int = 1) -> DataFrame:
+    """Silver orders of the first two batches, then the third merged in by OrderID
+    (``repeats`` times; a repeated merge changes nothing)."""
     use_utc(spark)
     raw = load_feed(spark, feed_dir, ORDERS)
     lake = Lake.in_work_root(spark)
     state = BucketedTable(lake, "silver", "orders_state", list(ORDERS.keys))
     state.create(chosen_versions(batch_filter(raw, ("_001.csv", "_002.csv")), ORDERS))
     new = batch_filter(raw, ("_003.csv",))
-    merge_order_versions(state, new)
-    merge_order_versions(state, new)
+    for _ in range(repeats):
+        merge_order_versions(state, new)
     return silver_from_state(state.read())
 
 
@@ -170,8 +196,9 @@ def _customer_tables(spark: SparkSession, prefix: str) -> tuple[BucketedTable, B
             BucketedTable(lake, "gold", f"{prefix}dim_customer", list(CUSTOMERS.keys)))
 
 
-def dim_customer_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Type-2 customer dimension of the first two batches, then the third merged in."""
+def dim_customer_merge(spark: SparkSession, feed_dir: str, repeats: int = 1) -> DataFrame:
+    """Type-2 customer dimension of the first two batches, then the third merged in
+    (``repeats`` times; a repeated merge changes nothing)."""
     use_utc(spark)
     raw = load_feed(spark, feed_dir, CUSTOMERS)
     versions, dim = _customer_tables(spark, "merged_")
@@ -179,16 +206,17 @@ def dim_customer_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
     versions.create(first)
     dim.create(_customer_history(first).select(*DIM_CUSTOMER_COLUMNS))
     new = batch_filter(raw, ("_003.csv",))
-    merge_customer_versions(versions, dim, new)
-    merge_customer_versions(versions, dim, new)
+    for _ in range(repeats):
+        merge_customer_versions(versions, dim, new)
     return dim.read().select(*DIM_CUSTOMER_COLUMNS)
 
 
 # --- the fact ----------------------------------------------------------------------------
 
-def fact_sales_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fact_sales_upsert(spark: SparkSession, feed_dir: str, repeats: int = 1) -> DataFrame:
     """Sales fact of the first two batches, then refreshed for the third batch of
-    orders and customer versions: only affected orders are recomputed."""
+    orders and customer versions: only affected orders are recomputed (``repeats``
+    times; a repeated update changes nothing)."""
     use_utc(spark)
     lake = Lake.in_work_root(spark)
     raw_orders = load_feed(spark, feed_dir, ORDERS)
@@ -211,7 +239,7 @@ def fact_sales_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     calendar = lake.write(gold.dim_date(orders), "gold", "upsert_dim_date")
     fact.create(gold.fact_sales(orders, dim.read(), products, stores, calendar))
 
-    for _ in range(2):
+    for _ in range(repeats):
         order_keys = merge_order_versions(order_state, batch_filter(raw_orders, ("_003.csv",)))
         cust_keys = merge_customer_versions(versions, dim,
                                             batch_filter(raw_customers, ("_003.csv",)))

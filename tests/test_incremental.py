@@ -13,16 +13,19 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-def test_orders_merge_equals_rebuild(spark, folder):
-    assert_same_rows(incremental.orders_merge(spark, folder), duck(folder),
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_orders_merge_equals_rebuild(spark, folder, repeats):
+    assert_same_rows(incremental.orders_merge(spark, folder, repeats), duck(folder),
                      layers.SILVER_ORDERS_SQL)
 
 
-def test_dim_customer_merge_equals_rebuild(spark, folder):
-    assert_same_rows(incremental.dim_customer_merge(spark, folder), duck(folder),
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_dim_customer_merge_equals_rebuild(spark, folder, repeats):
+    assert_same_rows(incremental.dim_customer_merge(spark, folder, repeats), duck(folder),
                      layers.GOLD_DIM_CUSTOMER_SQL)
 
 
-def test_fact_sales_upsert_equals_rebuild(spark, folder):
-    assert_same_rows(incremental.fact_sales_upsert(spark, folder), duck(folder),
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_fact_sales_upsert_equals_rebuild(spark, folder, repeats):
+    assert_same_rows(incremental.fact_sales_upsert(spark, folder, repeats), duck(folder),
                      layers.GOLD_FACT_SALES_SQL)
