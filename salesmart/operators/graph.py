@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import work_root
+
 CHECKPOINT_EVERY = 3
 
 
@@ -26,6 +28,7 @@ def connected_components(edges: DataFrame, node: str, attr: str,
     ``edges`` holds (node, attr) pairs; ``nodes`` optionally adds nodes without edges.
     Returns (node, component_id).
     """
+    work_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct()
     all_nodes = links.select("n")
     if nodes is not None:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import work_root
+
 
 def global_position(df: DataFrame, order: list[Column], out: str = "position",
                     partitions: int | None = None) -> DataFrame:
@@ -20,6 +22,7 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position",
     ``order`` must be total (end with a unique key) for positions to be repeatable.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())

@@ -22,6 +22,9 @@ DEFAULT_HOT_ROWS = 20_000
 # Width of a time bucket for hot keys.
 DEFAULT_BUCKET_SECONDS = 86_400
 
+# Hot keys are inlined as a literal set up to this many; beyond it they are joined.
+MAX_INLINE_HOT_KEYS = 10_000
+
 
 def hot_keys(df: DataFrame, keys: list[str], min_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Keys (NULL included) with at least ``min_rows`` rows, flagged ``_hot``.
@@ -40,13 +43,37 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _inline_condition(hot: DataFrame, keys: list[str]) -> Column | None:
+    """A literal membership test for the hot keys, or None when there are too many.
+
+    At most ``MAX_INLINE_HOT_KEYS + 1`` rows reach the driver, whatever the data size.
+    """
+    if len(keys) != 1:
+        return None
+    rows = hot.select(*keys).limit(MAX_INLINE_HOT_KEYS + 1).collect()
+    if len(rows) > MAX_INLINE_HOT_KEYS:
+        return None
+    col = F.col(keys[0])
+    values = [r[0] for r in rows if r[0] is not None]
+    cond = col.isin(values) if values else F.lit(False)
+    if any(r[0] is None for r in rows):
+        cond = cond | col.isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def flag_hot(df: DataFrame, keys: list[str], min_rows: int,
              counted: DataFrame | None = None) -> DataFrame:
     """Add boolean ``_hot`` to every row: does its key have ``min_rows`` rows or more?
 
-    ``counted`` is the frame whose rows are counted per key (default ``df``).
+    ``counted`` is the frame whose rows are counted per key (default ``df``). The hot
+    keys are found with one small aggregation job; when they are few they become a
+    literal set (no join; with none at all the bucketed path folds away), otherwise
+    they are joined.
     """
     hot = hot_keys(counted if counted is not None else df, keys, min_rows)
+    inline = _inline_condition(hot, keys)
+    if inline is not None:
+        return df.withColumn("_hot", inline)
     hot = hot.select(*[F.col(k).alias(f"_hk_{k}") for k in keys], "_hot")
     cond = reduce(lambda a, b: a & b,
                   [df[k].eqNullSafe(hot[f"_hk_{k}"]) for k in keys])

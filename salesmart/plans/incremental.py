@@ -32,7 +32,7 @@ from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES,
     load_feed, with_amount
 from salesmart.plans.gold import DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
 from salesmart.plans.silver import chosen_versions, silver, silver_columns
-from salesmart.session import use_utc
+from salesmart.session import use_utc, work_root
 from salesmart.sources.lake import Lake
 
 BUCKET = "_bucket"
@@ -59,6 +59,7 @@ class BucketedTable:
                  buckets: int | None = None):
         self.lake, self.layer, self.name, self.keys = lake, layer, name, keys
         self._buckets = buckets
+        work_root(lake.spark)
 
     @property
     def full_name(self) -> str:
@@ -103,6 +104,7 @@ class BucketedTable:
 
     def replace_keys(self, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Replace all rows of ``keys`` by ``new_rows``; rewrite only their buckets."""
+        work_root(self.spark)
         cur = self.read()
         k = keys.select(*self.keys).distinct().withColumn(
             BUCKET, bucket_of(*self.keys, buckets=self.buckets))

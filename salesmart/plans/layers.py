@@ -13,67 +13,84 @@ from salesmart.plans import gold
 from salesmart.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, STORES, load_feed
 from salesmart.plans.silver import silver
 from salesmart.plans.sql_parts import with_core
-from salesmart.session import use_utc
+from salesmart.session import use_utc, work_root
 from salesmart.sources.lake import Lake
 
 
 class SalesModel:
-    """Lazy silver and gold DataFrames over one set of landed feeds.
-
-    Every attribute is a plan, not data: composing them lets Catalyst prune columns
-    and reuse shared exchanges across the whole query.
+    """Silver and gold DataFrames over one set of landed feeds.
+
+    Each attribute is built once per model. With ``materialize`` (the default) the
+    tables that several branches of one plan read - silver orders and the customer
+    history - are written once to the checkpoint folder and read back, instead of
+    being recomputed by every branch (Catalyst prunes each branch differently, so the
+    shuffles cannot be shared). That also cuts lineage, so a lost executor does not
+    re-run the whole chain. Without it every attribute stays a lazy plan.
     """
 
     def __init__(self, customers: DataFrame, products: DataFrame, stores: DataFrame,
-                 orders: DataFrame, hot_rows: int | None = None):
+                 orders: DataFrame, hot_rows: int | None = None, materialize: bool = True):
         self.raw_customers = customers
         self.raw_products = products
         self.raw_stores = stores
         self.raw_orders = orders
         self.hot_kw = {} if hot_rows is None else {"hot_rows": hot_rows}
+        self.materialize = materialize
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build, shared: bool = False) -> DataFrame:
+        if name not in self._built:
+            df = build()
+            if shared and self.materialize:
+                df = df.checkpoint(eager=True)
+            self._built[name] = df
+        return self._built[name]
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, feed_dir: str, **kw) -> "SalesModel":
         use_utc(spark)
+        work_root(spark)
         return cls(load_feed(spark, feed_dir, CUSTOMERS), load_feed(spark, feed_dir, PRODUCTS),
                    load_feed(spark, feed_dir, STORES), load_feed(spark, feed_dir, ORDERS), **kw)
 
     @property
     def silver_customers(self) -> DataFrame:
-        return silver(self.raw_customers, CUSTOMERS)
+        return self._once("silver_customers", lambda: silver(self.raw_customers, CUSTOMERS))
 
     @property
     def silver_products(self) -> DataFrame:
-        return silver(self.raw_products, PRODUCTS)
+        return self._once("silver_products", lambda: silver(self.raw_products, PRODUCTS))
 
     @property
     def silver_stores(self) -> DataFrame:
-        return silver(self.raw_stores, STORES)
+        return self._once("silver_stores", lambda: silver(self.raw_stores, STORES))
 
     @property
     def silver_orders(self) -> DataFrame:
-        return silver(self.raw_orders, ORDERS)
+        return self._once("silver_orders", lambda: silver(self.raw_orders, ORDERS), True)
 
     @property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.raw_customers, **self.hot_kw)
+        return self._once("dim_customer",
+                          lambda: gold.dim_customer(self.raw_customers, **self.hot_kw), True)
 
     @property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.silver_products)
+        return self._once("dim_product", lambda: gold.dim_product(self.silver_products))
 
     @property
     def dim_store(self) -> DataFrame:
-        return gold.dim_store(self.silver_stores)
+        return self._once("dim_store", lambda: gold.dim_store(self.silver_stores))
 
     @property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.silver_orders)
+        return self._once("dim_date", lambda: gold.dim_date(self.silver_orders))
 
     @property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver_orders, self.dim_customer, self.dim_product,
-                               self.dim_store, self.dim_date, **self.hot_kw)
+        return self._once("fact_sales", lambda: gold.fact_sales(
+            self.silver_orders, self.dim_customer, self.dim_product, self.dim_store,
+            self.dim_date, **self.hot_kw))
 
 
 def _write(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import work_root
+
 CHUNK = 8 << 20
 COPY_TASKS = 64
 
@@ -79,6 +81,7 @@ def land_files(manifest: DataFrame, src_root: str, dst_root: str,
     Runs on the executors and returns (rel_path, copied bytes) once the copy is done.
     Existing targets are overwritten; other files under ``dst_root`` are left alone.
     """
+    work_root(manifest.sparkSession)
     copied = (manifest.select("rel_path").repartition(tasks, "rel_path")
               .mapInPandas(_copy_batches(src_root, dst_root), "rel_path string, copied long"))
     return copied.checkpoint(eager=True)
