@@ -655,3 +655,47 @@ SELECT o.OrderID, o.ProductID, o.UnitPrice, h.Price AS list_price,
        CAST(o.UnitPrice - h.Price AS DECIMAL(13,2)) AS diff
 FROM silver_orders o LEFT JOIN h ON h.ProductID = o.ProductID
  AND h.EffectiveStart <= o.OrderDate AND (h.EffectiveEnd IS NULL OR o.OrderDate < h.EffectiveEnd)""")
+
+
+# --- further reports over the star ----------------------------------------------------------
+
+def sales_by_supplier_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly facts, units and sales per product supplier code (NULL when the product
+    has no dimension row)."""
+    model = SalesModel.from_feeds(spark, feed_dir)
+    facts = (model.fact_sales.filter(F.col("DateKey").isNotNull())
+             .join(F.broadcast(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
+             .join(model.dim_product.select("ProductKey", "SupplierID"), "ProductKey", "left"))
+    return (facts.groupBy("Year", "Month", "SupplierID")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("Quantity").cast("long").alias("units"),
+                 F.sum("SalesAmount").cast(SUM33).alias("sales")))
+
+
+SALES_BY_SUPPLIER_MONTH_SQL = with_core("""
+SELECT d.Year, d.Month, p.SupplierID, count(*) AS orders, sum(f.Quantity) AS units,
+       CAST(sum(f.SalesAmount) AS DECIMAL(33,2)) AS sales
+FROM gold_fact_sales f JOIN gold_dim_date d ON d.DateKey = f.DateKey
+LEFT JOIN gold_dim_product p ON p.ProductKey = f.ProductKey
+GROUP BY 1, 2, 3""")
+
+
+def store_rank_in_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every store's total sales and its rank within its region (1 = best; ties by
+    StoreID); facts without a store row are left out."""
+    model = SalesModel.from_feeds(spark, feed_dir)
+    per = (model.fact_sales.filter(F.col("StoreKey").isNotNull()).groupBy("StoreKey")
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("SalesAmount").cast(SUM33).alias("sales")))
+    stores = model.dim_store.select("StoreKey", "StoreID", "Region")
+    joined = per.join(stores, "StoreKey")
+    w = Window.partitionBy("Region").orderBy(F.col("sales").desc(), F.col("StoreID"))
+    return joined.select("Region", "StoreID", "orders", "sales",
+                         F.row_number().over(w).cast("int").alias("rank"))
+
+
+STORE_RANK_IN_REGION_SQL = with_core("""
+, per AS (SELECT StoreKey, count(*) AS orders, CAST(sum(SalesAmount) AS DECIMAL(33,2)) AS sales
+          FROM gold_fact_sales WHERE StoreKey IS NOT NULL GROUP BY 1)
+SELECT s.Region, s.StoreID, per.orders, per.sales,
+       CAST(row_number() OVER (PARTITION BY s.Region ORDER BY per.sales DESC, s.StoreID)
+            AS INTEGER) AS rank
+FROM per JOIN gold_dim_store s ON s.StoreKey = per.StoreKey""")

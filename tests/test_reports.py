@@ -33,6 +33,8 @@ EXACT = [
     ("attribute_change_log", R.attribute_change_log, R.ATTRIBUTE_CHANGE_LOG_SQL),
     ("product_price_history", R.product_price_history, R.PRODUCT_PRICE_HISTORY_SQL),
     ("price_variance_report", R.price_variance_report, R.PRICE_VARIANCE_REPORT_SQL),
+    ("sales_by_supplier_month", R.sales_by_supplier_month, R.SALES_BY_SUPPLIER_MONTH_SQL),
+    ("store_rank_in_region", R.store_rank_in_region, R.STORE_RANK_IN_REGION_SQL),
 ]
 
 
