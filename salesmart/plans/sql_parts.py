@@ -82,7 +82,8 @@ PRODUCTS_CLEAN = f"""
 products_clean AS (
   SELECT ProductID, trim(ProductName, ' ') AS ProductName, {initcap('Category')} AS Category,
          {initcap('SubCategory')} AS SubCategory, {money('Price')} AS Price, SupplierID,
-         CAST(strptime(UpdatedDate, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS UpdatedDate,
+         CAST(strptime(UpdatedDate, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)
+           AT TIME ZONE 'UTC' AS UpdatedDate,
          SourcePath
   FROM product_feed),
 silver_products AS (
