@@ -36,6 +36,7 @@ def connected_components(edges: DataFrame, node: str, attr: str,
     labels = all_nodes.distinct().withColumn("label", F.col("n"))
     labels = labels.checkpoint(eager=True)
     links = links.checkpoint(eager=True)
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for round_no in range(1, max_rounds + 1):
         attr_label = (links.join(labels, "n").groupBy("a").agg(F.min("label").alias("al")))
         proposed = (links.join(attr_label, "a").groupBy("n").agg(F.min("al").alias("pl")))
@@ -43,12 +44,13 @@ def connected_components(edges: DataFrame, node: str, attr: str,
                .select("n", F.least(F.col("label"), F.coalesce("pl", "label")).alias("label")))
         new = new.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 \
             else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
+        # Labels never grow, so an unchanged sum means no label changed.
+        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         labels.unpersist()
         labels = new
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
