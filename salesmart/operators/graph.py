@@ -6,8 +6,8 @@ the least label of its ids, and every id the least label of its attributes. Labe
 only decrease, so the loop stops when a round changes nothing; the label is then the
 least id of the component. Each round is two aggregations and two joins, all keyed
 by well-spread columns; aggregations combine on the map side, so an attribute shared by
-very many ids is reduced before it moves. Lineage is cut with a reliable checkpoint
-every few rounds, so a lost executor recomputes at most those rounds.
+very many ids is reduced before it moves. Lineage is cut by writing the labels to the
+shared work folder every few rounds, so a lost executor recomputes at most those rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import work_root
+from salesmart.session import materialize, work_root
 
 CHECKPOINT_EVERY = 3
 
@@ -34,15 +34,15 @@ def connected_components(edges: DataFrame, node: str, attr: str,
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node).alias("n")))
     labels = all_nodes.distinct().withColumn("label", F.col("n"))
-    labels = labels.checkpoint(eager=True)
-    links = links.checkpoint(eager=True)
+    labels = materialize(labels, "labels")
+    links = materialize(links, "links")
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for round_no in range(1, max_rounds + 1):
         attr_label = (links.join(labels, "n").groupBy("a").agg(F.min("label").alias("al")))
         proposed = (links.join(attr_label, "a").groupBy("n").agg(F.min("al").alias("pl")))
         new = (labels.join(proposed, "n", "left")
                .select("n", F.least(F.col("label"), F.coalesce("pl", "label")).alias("label")))
-        new = new.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 \
+        new = materialize(new, "labels") if round_no % CHECKPOINT_EVERY == 0 \
             else new.cache()
         # Labels never grow, so an unchanged sum means no label changed.
         new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

@@ -3,8 +3,8 @@
 A window with no partition key moves every row into one task. Instead the rows are
 range-partitioned and sorted by the order (Spark samples the bounds), each row gets its
 index inside its partition, and the per-partition row counts - one number per
-partition - are turned into offsets. The sorted frame is checkpointed first so that
-the counts and the rows come from the same materialised partitioning.
+partition - are turned into offsets. The sorted frame is written once (see
+``materialize``) so that the counts and the rows come from the same partitioning.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import work_root
+from salesmart.session import materialize, work_root
 
 
 def global_position(df: DataFrame, order: list[Column], out: str = "position",
@@ -27,7 +27,7 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position",
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df, "positions")
     counts = sorted_df.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: small by construction, so a single-partition window is fine.

@@ -32,7 +32,7 @@ from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES,
     load_feed, with_amount
 from salesmart.plans.gold import DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
 from salesmart.plans.silver import chosen_versions, silver, silver_columns
-from salesmart.session import use_utc, work_root
+from salesmart.session import materialize, use_utc, work_root
 from salesmart.sources.lake import Lake
 
 BUCKET = "_bucket"
@@ -114,7 +114,7 @@ class BucketedTable:
         fresh = new_rows.withColumn(BUCKET, bucket_of(*self.keys, buckets=self.buckets))
         out = kept.unionByName(fresh.select(*cur.columns))
         # Materialise before writing: the rows come from the files being replaced.
-        out = out.checkpoint(eager=True)
+        out = materialize(out, f"{self.name}-merge")
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -137,7 +137,7 @@ def merge_order_versions(state: BucketedTable, batch: DataFrame) -> DataFrame:
     """Merge raw order rows into the chosen-version state; return the keys touched."""
     cols = [*ORDERS.column_names, LINEAGE]
     incoming = chosen_versions(batch, ORDERS)
-    keys = incoming.select(*ORDERS.keys).distinct().checkpoint(eager=True)
+    keys = materialize(incoming.select(*ORDERS.keys).distinct(), "order-keys")
     order = tie_order(cols, list(ORDERS.keys), ORDERS.version, LINEAGE, True)
     merged = latest(state.rows_of(keys).select(*cols).unionByName(incoming.select(*cols)),
                     list(ORDERS.keys), order)
@@ -183,7 +183,7 @@ def merge_customer_versions(versions: BucketedTable, dim: BucketedTable,
     """Add raw customer rows to the version state and rebuild the history of every
     customer they touch; return the touched keys."""
     incoming = _customer_rows(batch)
-    keys = incoming.select(*CUSTOMERS.keys).distinct().checkpoint(eager=True)
+    keys = materialize(incoming.select(*CUSTOMERS.keys).distinct(), "customer-keys")
     cols = [*CUSTOMERS.column_names, LINEAGE]
     all_rows = versions.rows_of(keys).select(*cols).unionByName(incoming).distinct()
     versions.replace_keys(keys, all_rows)
@@ -251,7 +251,7 @@ def fact_sales_upsert(spark: SparkSession, feed_dir: str, repeats: int = 1) -> D
         # history changed (found from the order state, which holds every order).
         state = order_state.read()
         by_customer = state.join(cust_keys, "CustomerID", "left_semi").select("OrderID")
-        affected = order_keys.unionByName(by_customer).distinct().checkpoint(eager=True)
+        affected = materialize(order_keys.unionByName(by_customer).distinct(), "affected")
         cur = orders.join(affected, _null_safe(orders, affected, ["OrderID"]), "left_semi")
         fresh = gold.fact_sales(cur, dim.read(), products, stores, calendar)
         fact.replace_keys(affected, fresh)

@@ -13,7 +13,7 @@ from salesmart.plans import gold
 from salesmart.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, STORES, load_feed
 from salesmart.plans.silver import silver
 from salesmart.plans.sql_parts import with_core
-from salesmart.session import use_utc, work_root
+from salesmart.session import materialize, use_utc, work_root
 from salesmart.sources.lake import Lake
 
 
@@ -22,7 +22,7 @@ class SalesModel:
 
     Each attribute is built once per model. With ``materialize`` (the default) the
     tables that several branches of one plan read - silver orders and the customer
-    history - are written once to the checkpoint folder and read back, instead of
+    history - are written once as Parquet to the shared work folder and read back, instead of
     being recomputed by every branch (Catalyst prunes each branch differently, so the
     shuffles cannot be shared). That also cuts lineage, so a lost executor does not
     re-run the whole chain. Without it every attribute stays a lazy plan.
@@ -42,7 +42,7 @@ class SalesModel:
         if name not in self._built:
             df = build()
             if shared and self.materialize:
-                df = df.checkpoint(eager=True)
+                df = materialize(df, name)
             self._built[name] = df
         return self._built[name]
 

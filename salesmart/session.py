@@ -72,3 +72,16 @@ def ensure_dir(path: str) -> None:
     """Create a local folder if the path is local; remote stores need no folders."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but in one job (a checkpoint of an
+    unpersisted plan computes it twice) and as a columnar file that later reads prune
+    and filter. The folder is left in place: DataFrames returned to the caller read it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"materialized/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

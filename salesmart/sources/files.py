@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import work_root
+from salesmart.session import materialize, work_root
 
 CHUNK = 8 << 20
 COPY_TASKS = 64
@@ -84,7 +84,7 @@ def land_files(manifest: DataFrame, src_root: str, dst_root: str,
     work_root(manifest.sparkSession)
     copied = (manifest.select("rel_path").repartition(tasks, "rel_path")
               .mapInPandas(_copy_batches(src_root, dst_root), "rel_path string, copied long"))
-    return copied.checkpoint(eager=True)
+    return materialize(copied, "landed")
 
 
 def _digest(fs, path: str) -> str | None:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.plans import gold
 from salesmart.plans.feeds import LINEAGE, ORDERS, conform
 from salesmart.plans.incremental import BucketedTable, silver_from_state
+from salesmart.session import materialize
 from salesmart.sources.readers import TIMESTAMP_TEXT, with_lineage
 
 TIE_COLUMNS = ["UpdatedDate", LINEAGE, "CustomerID", "ProductID", "StoreID", "OrderDate",
@@ -82,7 +83,7 @@ def maintain_latest(stream: DataFrame, state: BucketedTable, silver: BucketedTab
     cols = [*ORDERS.column_names, LINEAGE]
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.select(*cols).checkpoint(eager=True)
+        batch = materialize(batch.select(*cols), "order-batch")
         keys = batch.select("OrderID")
         state.replace_keys(keys, batch)
         silver.replace_keys(keys, silver_from_state(batch))
@@ -97,7 +98,7 @@ def enrich_facts(stream: DataFrame, fact: BucketedTable, customers: DataFrame,
     cols = [*ORDERS.column_names, LINEAGE]
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.select(*cols).checkpoint(eager=True)
+        batch = materialize(batch.select(*cols), "order-batch")
         rows = gold.fact_sales(silver_from_state(batch), customers, products, stores,
                                calendar)
         fact.replace_keys(batch.select("OrderID"), rows)
@@ -127,7 +128,7 @@ def hourly_counts(stream: DataFrame, table: BucketedTable, checkpoint: str,
                      "OrderID", "versions"))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch, "hour-batch")
         table.replace_keys(batch.select(*table.keys), batch)
 
     return _run(keyed, upsert, checkpoint, available_now)
