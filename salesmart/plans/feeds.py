@@ -47,6 +47,9 @@ class FeedSpec:
     amount: tuple[str, str, str] | None = None
     lineage_first: bool = True
     glob: str = field(default="")
+    # Quoted values may hold line breaks. Such CSV files cannot be split, so each is
+    # read by one task; feeds without them are split across tasks like any file.
+    multiline: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -96,6 +99,7 @@ STORES = FeedSpec(
            ("Region", "titled")),
     lineage_first=False,
     glob="stores/stores.csv",
+    multiline=True,
 )
 
 ORDERS = FeedSpec(

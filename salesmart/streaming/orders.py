@@ -39,7 +39,7 @@ TIE_COLUMNS = ["UpdatedDate", LINEAGE, "CustomerID", "ProductID", "StoreID", "Or
 def read_order_csv_stream(spark: SparkSession, folder: str,
                           files_per_batch: int | None = None) -> DataFrame:
     r = (spark.readStream.schema(ORDERS.schema).option("header", "true")
-         .option("multiLine", "true").option("escape", '"')
+         .option("multiLine", str(ORDERS.multiline).lower()).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .option("timestampFormat", TIMESTAMP_TEXT).option("enforceSchema", "false")
          .option("mode", "FAILFAST"))
