@@ -8,9 +8,10 @@ session's shared work folder, and returns the table read back by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import gold
-from salesmart.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, STORES, load_feed
+from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES, load_feed
 from salesmart.plans.silver import silver
 from salesmart.plans.sql_parts import with_core
 from salesmart.session import materialize, use_utc, work_root
@@ -162,8 +163,6 @@ GOLD_FACT_SALES_SQL = with_core("SELECT * FROM gold_fact_sales")
 def table_overwrite(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write silver stores as table lake_test.stores at an explicit folder, then replace
     it with a different schema (Region dropped, RowCount added); read it back by name."""
-    from pyspark.sql import functions as F
-
     model = SalesModel.from_feeds(spark, feed_dir)
     lake = Lake.in_work_root(spark, "lake-test")
     stores = model.silver_stores
@@ -171,12 +170,9 @@ def table_overwrite(spark: SparkSession, feed_dir: str) -> DataFrame:
     counts = (model.raw_stores.groupBy("StoreID").agg(F.count(F.lit(1)).alias("RowCount"))
               .withColumnRenamed("StoreID", "_id"))
     second = (stores.join(counts, stores["StoreID"].eqNullSafe(counts["_id"]), "left")
-              .select("StoreID", "StoreName", "City", "State", LINEAGE_COLUMN, "RowCount"))
+              .select("StoreID", "StoreName", "City", "State", LINEAGE, "RowCount"))
     return lake.write(second, "lake_test", "stores")
 
-
-LINEAGE_COLUMN = "SourcePath"
-
 TABLE_OVERWRITE_SQL = with_core("""
 SELECT s.StoreID, s.StoreName, s.City, s.State, s.SourcePath, c.n AS RowCount
 FROM silver_stores s

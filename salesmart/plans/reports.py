@@ -15,6 +15,7 @@ from salesmart.functions.keys import surrogate_key
 from salesmart.operators.asof import join_as_of
 from salesmart.operators.rank import global_position
 from salesmart.operators.versions import history, tie_order
+from salesmart.plans import gold
 from salesmart.plans.feeds import LINEAGE, PRODUCTS, conform
 from salesmart.plans.layers import SalesModel
 from salesmart.plans.sql_parts import utc_day, with_core
@@ -395,7 +396,7 @@ def orphan_fact_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def gold_fact_with_ids(model: SalesModel) -> DataFrame:
-    from salesmart.plans import gold
+    """The sales fact carrying the order's business ids and order time."""
     return gold.fact_sales(model.silver_orders, model.dim_customer, model.dim_product,
                            model.dim_store, model.dim_date,
                            keep=("CustomerID", "ProductID", "StoreID", "OrderDate"),
