@@ -1,7 +1,8 @@
 """Command-line entry: run the refresh as a Spark application.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m salesmart \
-        refresh --source <landed source tree> --lake <lake root> [--publish]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files salesmart.zip \
+        salesmart/__main__.py refresh --source <landed source tree> --lake <lake root>
+    python -m salesmart refresh --source <landed source tree> --lake <lake root> [--publish]
 
 Prints one line per written table with its row count.
 """
