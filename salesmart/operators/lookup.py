@@ -3,7 +3,8 @@
 A dimension that can grow with the data (products, stores) is joined without a hint:
 adaptive execution measures it at run time and broadcasts it only when it is small,
 and falls back to a sort-merge join otherwise. The calendar has one row per day of the
-order span, a bound independent of data volume, so it is broadcast explicitly.
+order span, which does not grow with data volume; its row count is checked (one small
+aggregate) and it is broadcast only under ``MAX_BROADCAST_DAYS``.
 """
 
 from __future__ import annotations
@@ -29,9 +30,18 @@ def lookup(facts: DataFrame, dim: DataFrame, on: str | list[str], take: list[str
     return facts.join(renamed, cond, "left").drop(*[f"_lk_{i}" for i in range(len(on))])
 
 
+MAX_BROADCAST_DAYS = 1_000_000
+
+
+def calendar_side(calendar: DataFrame) -> DataFrame:
+    """The calendar marked for broadcast when its checked row count allows it."""
+    return F.broadcast(calendar) if calendar.count() <= MAX_BROADCAST_DAYS else calendar
+
+
 def lookup_date(facts: DataFrame, calendar: DataFrame, at: str,
                 take: list[str] = ("DateKey",), date_col: str = "FullDate") -> DataFrame:
     """Left join from the UTC day of timestamp ``at`` to a calendar dimension."""
-    cal = calendar.select(F.col(date_col).alias("_lk_day"), *[F.col(c) for c in take])
-    return (facts.join(F.broadcast(cal), F.to_date(facts[at]) == cal["_lk_day"], "left")
+    cal = calendar_side(calendar.select(F.col(date_col).alias("_lk_day"),
+                                        *[F.col(c) for c in take]))
+    return (facts.join(cal, F.to_date(facts[at]) == cal["_lk_day"], "left")
             .drop("_lk_day"))

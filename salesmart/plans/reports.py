@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.keys import surrogate_key
 from salesmart.operators.asof import join_as_of
+from salesmart.operators.lookup import calendar_side
 from salesmart.operators.rank import global_position
 from salesmart.operators.versions import history, tie_order
 from salesmart.plans import gold
@@ -270,7 +271,7 @@ def sales_by_month_region(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly facts, units and sales per store region."""
     model = SalesModel.from_feeds(spark, feed_dir)
     facts = model.fact_sales.filter(F.col("DateKey").isNotNull())
-    facts = (facts.join(F.broadcast(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
+    facts = (facts.join(calendar_side(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
              .join(model.dim_store.select("StoreKey", "Region"), "StoreKey", "left"))
     return (facts.groupBy("Year", "Month", "Region")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("Quantity").cast("long").alias("units"),
@@ -315,7 +316,7 @@ def top_products_per_month(spark: SparkSession, feed_dir: str, k: int = 5) -> Da
     """The ``k`` best-selling products of each month by sales amount."""
     model = SalesModel.from_feeds(spark, feed_dir)
     facts = (model.fact_sales.filter(F.col("DateKey").isNotNull() & F.col("ProductKey").isNotNull())
-             .join(F.broadcast(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
+             .join(calendar_side(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
              .join(model.dim_product.select("ProductKey", "ProductID"), "ProductKey"))
     per = (facts.groupBy("Year", "Month", "ProductID")
            .agg(F.sum("SalesAmount").cast(SUM33).alias("sales")))
@@ -665,7 +666,7 @@ def sales_by_supplier_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     has no dimension row)."""
     model = SalesModel.from_feeds(spark, feed_dir)
     facts = (model.fact_sales.filter(F.col("DateKey").isNotNull())
-             .join(F.broadcast(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
+             .join(calendar_side(model.dim_date.select("DateKey", "Year", "Month")), "DateKey")
              .join(model.dim_product.select("ProductKey", "SupplierID"), "ProductKey", "left"))
     return (facts.groupBy("Year", "Month", "SupplierID")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("Quantity").cast("long").alias("units"),
