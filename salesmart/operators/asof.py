@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from salesmart.operators.skew import (
     DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, flag_hot, time_bucket)
 
+# Tasks that share the facts of one hot key and time bucket.
+DEFAULT_SALTS = 8
+
 
 def join_as_of(facts: DataFrame, history: DataFrame, on: list[str], at: str,
                start: str, take: list[str],
                hot_rows: int = DEFAULT_HOT_ROWS,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               salts: int = DEFAULT_SALTS) -> DataFrame:
     """Left as-of join: add ``take`` columns of ``history`` to every fact row.
 
     ``on`` names key columns present in both frames; ``at`` is the fact time column;
@@ -64,11 +68,19 @@ def join_as_of(facts: DataFrame, history: DataFrame, on: list[str], at: str,
         "_bucket", F.when(F.col("_hot"), time_bucket(F.col("_t"), bucket_seconds))
         .otherwise(F.lit(0)))
     part = [*on, "_bucket"]
+    # Facts of a hot key go to one of ``salts`` tasks by a hash of the fact; every
+    # version of a hot key goes to all of them. Cold keys keep a single salt.
+    salt_list = (F.when(F.col("_hot") & (F.col("_kind") == 0),
+                        F.sequence(F.lit(0), F.lit(salts - 1)))
+                 .when(F.col("_hot"),
+                       F.array(F.pmod(F.xxhash64("_fact"), F.lit(salts)).cast("int")))
+                 .otherwise(F.array(F.lit(0))))
+    salted = both.withColumn("_salt", F.explode(salt_list))
     # Versions sort before facts at the same instant: a fact at a change instant
     # belongs to the new version.
-    w = (Window.partitionBy(*part).orderBy(F.col("_t"), F.col("_kind"))
+    w = (Window.partitionBy(*part, "_salt").orderBy(F.col("_t"), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = both.withColumn("_seen", F.last("_payload", ignorenulls=True).over(w))
+    carried = salted.withColumn("_seen", F.last("_payload", ignorenulls=True).over(w))
 
     # Stitch table for hot keys: the last version of all earlier buckets.
     per_bucket = (both.filter(F.col("_hot")).groupBy(*part).agg(

@@ -21,7 +21,7 @@ from salesmart.operators.asof import join_as_of
 from salesmart.operators.dates import date_bounds, date_spine
 from salesmart.operators.lookup import lookup, lookup_date
 from salesmart.operators.skew import DEFAULT_HOT_ROWS
-from salesmart.operators.versions import history, tie_order
+from salesmart.operators.versions import history, tie_columns
 from salesmart.plans.feeds import CUSTOMERS, LINEAGE, conform
 
 DIM_CUSTOMER_COLUMNS = [
@@ -42,8 +42,8 @@ def customer_versions(raw_customers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
     spec = CUSTOMERS
     cols = [*spec.column_names, LINEAGE]
     cleaned = conform(raw_customers.select(*cols), spec, strict)
-    order = tie_order(cols, list(spec.keys), None, LINEAGE, True)
-    return history(cleaned, list(spec.keys), spec.version, order, hot_rows=hot_rows)
+    tie = tie_columns(cols, list(spec.keys), None, LINEAGE, True)
+    return history(cleaned, list(spec.keys), spec.version, tie, hot_rows=hot_rows)
 
 
 def dim_customer(raw_customers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,

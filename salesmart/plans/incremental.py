@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.keys import surrogate_key
 from salesmart.operators.filters import keep_positive
-from salesmart.operators.versions import history, latest, tie_order
+from salesmart.operators.versions import history, latest, tie_columns, tie_order
 from salesmart.plans import gold
 from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES, conform, \
     load_feed, with_amount
@@ -173,8 +173,8 @@ def _customer_rows(raw: DataFrame) -> DataFrame:
 
 def _customer_history(rows: DataFrame) -> DataFrame:
     cols = [*CUSTOMERS.column_names, LINEAGE]
-    order = tie_order(cols, list(CUSTOMERS.keys), None, LINEAGE, True)
-    hist = history(rows, list(CUSTOMERS.keys), CUSTOMERS.version, order)
+    tie = tie_columns(cols, list(CUSTOMERS.keys), None, LINEAGE, True)
+    hist = history(rows, list(CUSTOMERS.keys), CUSTOMERS.version, tie)
     return hist.withColumn("CustomerKey", surrogate_key("CustomerID", "EffectiveStart"))
 
 

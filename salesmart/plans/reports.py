@@ -15,7 +15,7 @@ from salesmart.functions.keys import surrogate_key
 from salesmart.operators.asof import join_as_of
 from salesmart.operators.lookup import calendar_side
 from salesmart.operators.rank import global_position
-from salesmart.operators.versions import history, tie_order
+from salesmart.operators.versions import history, tie_columns
 from salesmart.plans import gold
 from salesmart.plans.feeds import LINEAGE, PRODUCTS, conform
 from salesmart.plans.layers import SalesModel
@@ -614,9 +614,9 @@ def price_history(raw_products: DataFrame, hot_rows: int | None = None) -> DataF
     cleaned = conform(raw_products.select(*cols), spec)
     valid = cleaned.filter(F.col("ProductID").isNotNull() & F.col("UpdatedDate").isNotNull()
                            & (F.col("Price") > 0))
-    order = tie_order(cols, ["ProductID"], None, LINEAGE, True)
+    tie = tie_columns(cols, ["ProductID"], None, LINEAGE, True)
     kw = {} if hot_rows is None else {"hot_rows": hot_rows}
-    return history(valid, ["ProductID"], "UpdatedDate", order, **kw)
+    return history(valid, ["ProductID"], "UpdatedDate", tie, **kw)
 
 
 def product_price_history(spark: SparkSession, feed_dir: str) -> DataFrame:

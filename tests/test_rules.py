@@ -140,9 +140,8 @@ def test_history_with_hot_buckets_matches_plain(spark):
              f"v{i}") for i in range(400)]
     rows += [(7, None, "nullv"), (8, ts("2026-01-01 00:00:00"), "x")]
     df = spark.createDataFrame(rows, "k long, t timestamp, v string")
-    order = [F.col("v").desc_nulls_last()]
-    plain = history(df, ["k"], "t", order, hot_rows=10 ** 9)
-    hot = history(df, ["k"], "t", order, hot_rows=5, bucket_seconds=86400 * 7)
+    plain = history(df, ["k"], "t", ["v"], hot_rows=10 ** 9)
+    hot = history(df, ["k"], "t", ["v"], hot_rows=5, bucket_seconds=86400 * 7)
     cols = ["k", "t", "v", "EffectiveStart", "EffectiveEnd", "IsCurrent"]
     assert sorted(plain.select(cols).collect(), key=str) == \
         sorted(hot.select(cols).collect(), key=str)
