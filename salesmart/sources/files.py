@@ -47,7 +47,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fs(root: str):
+    """An Arrow filesystem and the path inside it, for a local path or any URI."""
     from pyarrow import fs
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), _root_path(root) or "/"
     if "://" in root:
         return fs.FileSystem.from_uri(root)
     return fs.LocalFileSystem(), root

@@ -105,3 +105,12 @@ def test_table_overwrite_replaces_schema(spark, tmp_path):
     assert back.columns == ["StoreID", "StoreName", "RowCount"]
     assert back.count() == 1
     assert os.path.isdir(lake.path("silver", "stores"))
+
+
+def test_file_uris_land_like_paths(spark, tree, tmp_path):
+    raw = tmp_path / "raw-uri"
+    manifest = list_files(spark, f"file:{tree}")
+    land_files(manifest, f"file:{tree}", f"file://{raw}")
+    got = {r.rel_path: r.same_as_source for r in
+           compare_trees(spark, f"file:{tree}", f"file:{raw}").collect()}
+    assert got == {"stores/stores.csv": True, "products/p.json": True, "deep/er/x.csv": True}
