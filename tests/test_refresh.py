@@ -108,3 +108,12 @@ def test_second_refresh_and_resume(spark, source, tmp_path):
     views = lake.publish(GOLD_TABLES)
     assert views == lake.publish(GOLD_TABLES)
     assert lake.view("fact_sales").count() == 5
+
+
+def test_command_line_refresh(spark, source, tmp_path, capsys):
+    from salesmart.__main__ import main
+    main(["refresh", "--source", source, "--lake", str(tmp_path / "cli-lake"), "--publish"])
+    lines = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert {k: int(v) for k, v in lines.items()} == \
+        {f"{layer}.{name}": n for (layer, name), n in EXPECTED_ROWS.items()}
+    assert spark.table("serve.fact_sales").count() == 5
