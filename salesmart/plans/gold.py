@@ -69,22 +69,29 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
 
 def fact_sales(silver_orders: DataFrame, customers: DataFrame, products: DataFrame,
                stores: DataFrame, calendar: DataFrame,
-               hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+               hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = (),
+               customer_take: tuple[str, ...] = ()) -> DataFrame:
     """The sales fact from silver orders and the four dimensions.
 
-    ``keep`` names extra order columns (such as the business ids) to carry along.
+    ``keep`` names extra order columns (such as the business ids) to carry along;
+    ``customer_take`` names columns of the customer version in force to add, taken in
+    the same point-in-time join as the key instead of a second join on it.
     """
     orders = silver_orders.select(
         "OrderID", "CustomerID", "ProductID", "StoreID", "OrderDate", "Quantity",
         "UnitPrice", "OrderStatus", *[F.col(c).alias(f"_order_{c}") for c in keep])
-    hist = customers.select("CustomerID", "EffectiveStart", "CustomerKey")
+    extra = [F.col(c).alias(f"_customer_{c}") for c in customer_take]
+    hist = customers.select("CustomerID", "EffectiveStart", "CustomerKey", *extra)
     facts = join_as_of(orders, hist, ["CustomerID"], "OrderDate", "EffectiveStart",
-                       ["CustomerKey"], hot_rows=hot_rows)
+                       ["CustomerKey", *[f"_customer_{c}" for c in customer_take]],
+                       hot_rows=hot_rows)
     facts = lookup(facts, products, "ProductID", ["ProductKey"])
     facts = lookup(facts, stores, "StoreID", ["StoreKey"])
     facts = lookup_date(facts, calendar, "OrderDate", ["DateKey"])
     return (facts
             .withColumn("SalesKey", surrogate_key("OrderID", "ProductID"))
             .withColumn("SalesAmount", line_amount("Quantity", "UnitPrice"))
-            .select(*FACT_COLUMNS, *[f"_order_{c}" for c in keep])
-            .withColumnsRenamed({f"_order_{c}": c for c in keep}))
+            .select(*FACT_COLUMNS, *[f"_order_{c}" for c in keep],
+                    *[f"_customer_{c}" for c in customer_take])
+            .withColumnsRenamed({f"_order_{c}": c for c in keep})
+            .withColumnsRenamed({f"_customer_{c}": c for c in customer_take}))

@@ -354,8 +354,12 @@ FROM silver_orders GROUP BY StoreID""")
 def sales_by_city_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sales by the customer's city at order time beside sales by current city."""
     model = SalesModel.from_feeds(spark, feed_dir)
-    as_of = (model.fact_sales
-             .join(model.dim_customer.select("CustomerKey", "City"), "CustomerKey", "left")
+    # The city of the version in force comes out of the same point-in-time join that
+    # assigns CustomerKey, so the fact is not joined to the dimension a second time.
+    facts = gold.fact_sales(model.silver_orders, model.dim_customer, model.dim_product,
+                            model.dim_store, model.dim_date, customer_take=("City",),
+                            **model.hot_kw)
+    as_of = (facts
              .groupBy("City").agg(F.count(F.lit(1)).alias("orders"),
                                   F.sum("SalesAmount").cast(SUM33).alias("sales"))
              .withColumn("basis", F.lit("as_of")))
