@@ -1,13 +1,13 @@
-"""Connected components of an id-to-attribute graph, by iterated min-label propagation.
-
-Nodes are ids; two ids are linked when they share an attribute value (an e-mail
-address). Every id starts with its own id as label. Each round, every attribute takes
-the least label of its ids, and every id the least label of its attributes. Labels
-only decrease, so the loop stops when a round changes nothing; the label is then the
-least id of the component. Each round is two aggregations and two joins, all keyed
-by well-spread columns; aggregations combine on the map side, so an attribute shared by
-very many ids is reduced before it moves. Lineage is cut by writing the labels to the
-shared work folder every few rounds, so a lost executor recomputes at most those rounds.
+"""Connected components of a graph held as a table of edges.
+
+Edges are rewired towards the least id in reach: in turn, every node passes its least
+neighbour on to its larger and to its smaller neighbours. The graph keeps its components
+and shrinks to stars whose centre is the least id. The reach doubles with each round,
+so a chain of a thousand ids needs about ten rounds, and there is no limit on length.
+
+A round is two aggregations, which combine on the map side, and two joins on plain keys,
+which adaptive execution splits when one node has very many edges. Each round's edges are
+written to the shared work folder, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -15,42 +15,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import materialize, work_root
+from salesmart.session import materialize
 
-CHECKPOINT_EVERY = 3
 
+def _rewire(edges: DataFrame) -> DataFrame:
+    """One round over edges (hi, lo) with hi > lo."""
+    both = edges.select(F.col("hi").alias("n"), F.col("lo").alias("m")).unionByName(
+        edges.select(F.col("lo").alias("n"), F.col("hi").alias("m")))
+    least = both.groupBy("n").agg(F.least(F.min("m"), F.col("n")).alias("least"))
+    up = both.where("m > n").join(least, "n").select(F.col("m").alias("hi"), F.col("least").alias("lo"))
+    up = up.distinct()
+    least = up.groupBy("hi").agg(F.min("lo").alias("least"))
+    down = up.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return down.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
 
-def connected_components(edges: DataFrame, node: str, attr: str,
-                         nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the least node id of its component.
 
-    ``edges`` holds (node, attr) pairs; ``nodes`` optionally adds nodes without edges.
-    Returns (node, component_id).
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Label the nodes of ``edges`` (columns ``a`` and ``b``) with the least id they reach.
+
+    Returns (node, component_id), one row per node that has an edge. Edges with a null end
+    are left out; an edge from a node to itself only names the node.
     """
-    work_root(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct()
-    all_nodes = links.select("n")
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(F.col(node).alias("n")))
-    labels = all_nodes.distinct().withColumn("label", F.col("n"))
-    labels = materialize(labels, "labels")
-    links = materialize(links, "links")
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for round_no in range(1, max_rounds + 1):
-        attr_label = (links.join(labels, "n").groupBy("a").agg(F.min("label").alias("al")))
-        proposed = (links.join(attr_label, "a").groupBy("n").agg(F.min("al").alias("pl")))
-        new = (labels.join(proposed, "n", "left")
-               .select("n", F.least(F.col("label"), F.coalesce("pl", "label")).alias("label")))
-        new = materialize(new, "labels") if round_no % CHECKPOINT_EVERY == 0 \
-            else new.cache()
-        # Labels never grow, so an unchanged sum means no label changed.
-        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels.unpersist()
-        labels = new
-        if new_total == total:
+    nodes = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = materialize(nodes.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                        .distinct(), "edges")
+    alone = links.where("hi = lo").select("hi", "lo")
+    links = links.where("hi > lo")
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == seen or not state[0]:
             break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
+        seen = state
+        links = materialize(_rewire(links), "edges")
+    stars = links.unionByName(links.select(F.col("lo").alias("hi"), "lo")).unionByName(alone)
+    return stars.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component_id"))
+
+
+def connected_components(edges: DataFrame, node: str, attr: str,
+                         nodes: DataFrame | None = None) -> DataFrame:
+    """Label every node with the least node id linked to it through shared attributes.
+
+    ``edges`` holds (node, attr) pairs: ids are linked when they share an attribute value,
+    such as an e-mail address. ``nodes`` optionally adds nodes without edges. Returns
+    (node, component_id).
+    """
+    pairs = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).where("a IS NOT NULL").distinct()
+    least = pairs.groupBy("a").agg(F.min("n").alias("least"))
+    links = pairs.join(least, "a").select("n", "least")
+    for extra in (edges, nodes):
+        if extra is not None:
+            alone = extra.select(F.col(node).alias("n"))
+            links = links.unionByName(alone.withColumn("least", F.col("n")))
+    return components(links, "n", "least").select(F.col("node").alias(node), "component_id")

@@ -12,6 +12,7 @@ executors, by streamed SHA-256 digests.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +30,6 @@ def _strip_scheme(col):
 
 
 def _root_path(root: str) -> str:
-    import re
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
 
 
@@ -46,9 +46,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                                                     F.col("length").cast("long"))
 
 
-def _fs(root: str):
-    """An Arrow filesystem and the path inside it, for a local path or any URI."""
+def arrow_fs(root: str):
+    """An Arrow filesystem and the path inside it, for a local path or any URI.
+
+    Spark's names for S3 (``s3a``, ``s3n``) are read as Arrow's ``s3``.
+    """
     from pyarrow import fs
+    root = re.sub(r"^s3[an]://", "s3://", root)
     if root.startswith("file:"):
         return fs.LocalFileSystem(), _root_path(root) or "/"
     if "://" in root:
@@ -58,8 +62,8 @@ def _fs(root: str):
 
 def _copy_batches(src_root: str, dst_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, src_base = _fs(src_root)
-        dst_fs, dst_base = _fs(dst_root)
+        src_fs, src_base = arrow_fs(src_root)
+        dst_fs, dst_base = arrow_fs(dst_root)
         for pdf in batches:
             sizes = []
             for rel in pdf["rel_path"]:
@@ -103,8 +107,8 @@ def _digest(fs, path: str) -> str | None:
 
 def _compare_batches(src_root: str, dst_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, src_base = _fs(src_root)
-        dst_fs, dst_base = _fs(dst_root)
+        src_fs, src_base = arrow_fs(src_root)
+        dst_fs, dst_base = arrow_fs(dst_root)
         for pdf in batches:
             same = []
             for rel in pdf["rel_path"]:
