@@ -142,7 +142,10 @@ def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _family_links(words: int, percent: int):
-    def links(family: pd.DataFrame) -> pd.DataFrame:
+    def links(families: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([link(x) for _, x in families.groupby(["family", "block"])])
+
+    def link(family: pd.DataFrame) -> pd.DataFrame:
         family = family.drop_duplicates(["doc", "tag"])
         sets = [shingles(text, words) for text in family["text"]]
         order = np.argsort([len(s) for s in sets], kind="stable")
@@ -237,5 +240,6 @@ def _unsettled(split: DataFrame, labels: DataFrame) -> DataFrame:
 def _compare(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Link the similar sets within each block of a family."""
     texts = docs.join(members.select("doc", "tag", "family", "block"), ["doc", "tag"])
-    return store(texts.groupBy("family", "block").applyInPandas(
+    calls = members.count() // 1000 + 1  # one task call handles many small families
+    return store(texts.groupBy(F.pmod(F.xxhash64("family", "block"), F.lit(calls))).applyInPandas(
         _family_links(words, percent), "a long, b long"), "links")

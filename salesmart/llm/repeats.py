@@ -19,6 +19,7 @@ All windows of one row hold the same gram and so overlap; what they cover is one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import lowest_positions, rolling, store
 
-#: Stretches compared at once in one task; larger buckets are split by window identifier.
-BUCKET_ROWS = 20_000
+#: Stretches compared at once in one task; a gram with more is split by window identifier.
+BUCKET_ROWS = 10_000
+#: Turns in which stretches are matched, to bound the shuffle files that exist at a time.
+TURNS = 4
 
 
 def _runs(ids: np.ndarray, length: int):
@@ -85,7 +88,7 @@ def _window_rows(elements: Callable[[bytes], np.ndarray], length: int):
 def _compare(earlier_only: bool):
     """Of each stretch in a bucket, the first and last window that others hold too."""
     def found(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.drop_duplicates("stretch")
+        bucket = bucket.drop_duplicates(["gram", "part", "stretch"])
         ids = np.frombuffer(b"".join(bucket["ids"]), np.uint64)
         offsets = np.frombuffer(b"".join(bucket["offsets"]), np.int32)
         row = np.repeat(np.arange(len(bucket)), bucket["ids"].str.len() // 8)
@@ -118,14 +121,18 @@ def repeated_spans(docs: DataFrame, elements: Callable[[bytes], np.ndarray], len
     stretches = store(docs.mapInPandas(
         _stretch_rows(elements, length),
         "gram long, stretch long, doc long, tag int, start int, windows int"), "stretches")
-    shared = stretches.groupBy("gram").count().where("count > 1")
-    stretches = store(stretches.join(shared, "gram", "left_semi"), "shared-stretches")
+    shared = []
+    for turn in range(TURNS):
+        some = stretches.where(F.pmod("gram", F.lit(TURNS)) == turn)
+        twice = some.groupBy("gram").count().where("count > 1")
+        shared.append(store(some.join(twice, "gram", "left_semi"), "shared-stretches"))
+    stretches = reduce(DataFrame.unionByName, shared)
 
     kinds = stretches.groupBy("gram", "stretch").agg(
         F.count("*").alias("times"), F.min(F.struct("doc", "tag", "start", "windows")).alias("first"))
     kinds = store(kinds, "stretch-kinds")
     mixed = (kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-             .select("gram", F.ceil(F.col("n") / BUCKET_ROWS).cast("int").alias("parts")))
+             .select("gram", "n", F.ceil(F.col("n") / BUCKET_ROWS).cast("int").alias("parts")))
     wanted = (kinds.join(mixed, "gram").groupBy("first.doc", "first.tag").agg(
         *(F.collect_list(c).alias(name) for c, name in (
             ("first.start", "starts"), ("first.windows", "counts"), ("gram", "grams"),
@@ -133,7 +140,9 @@ def repeated_spans(docs: DataFrame, elements: Callable[[bytes], np.ndarray], len
     windows = docs.join(wanted, ["doc", "tag"]).mapInPandas(
         _window_rows(elements, length),
         "gram long, part int, stretch long, doc long, offsets binary, ids binary")
-    ends = (windows.groupBy("gram", "part").applyInPandas(
+    # One task call handles many small buckets; equal windows always share gram and part.
+    calls = mixed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // BUCKET_ROWS + 1
+    ends = (windows.groupBy(F.pmod(F.xxhash64("gram", "part"), F.lit(calls))).applyInPandas(
         _compare(earlier_only), "gram long, stretch long, low int, high int")
         .groupBy("gram", "stretch").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     ends = store(ends, "stretch-ends")
