@@ -225,7 +225,8 @@ def test_quality_model_takes_odd_input(docs, spark):
 
 def test_mix(docs):
     got = mixing.mix(docs, queries.source_weights()).collect()
-    assert len(got) == len(corpus()) and sorted(got) == sorted(mixing.mix(docs, queries.source_weights()).collect())
+    again = mixing.mix(docs, queries.source_weights()).collect()
+    assert len(got) == len(corpus()) and sorted(map(str, got)) == sorted(map(str, again))
     assert all(r.taken <= 3 * r["size"] for r in got)
     for source in ("a", "b", None):
         rows = [r for r in got if r.source == source]
