@@ -10,7 +10,8 @@ named ``<feed>_feed.parquet`` in one folder; ``load_feed`` reads the latter.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.text import lowered, titled, trimmed
 from salesmart.functions.types import as_int, as_money, as_timestamp, line_amount
+from salesmart.sources.files import root_path, strip_scheme
 
 LINEAGE = "SourcePath"
 
@@ -46,7 +48,6 @@ class FeedSpec:
     filter_after: tuple[str, ...] = ()
     amount: tuple[str, str, str] | None = None
     lineage_first: bool = True
-    glob: str = field(default="")
     # Quoted values may hold line breaks. Such CSV files cannot be split, so each is
     # read by one task; feeds without them are split across tasks like any file.
     multiline: bool = False
@@ -59,10 +60,6 @@ class FeedSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in self.columns])
 
-    @property
-    def file_glob(self) -> str:
-        return self.glob or f"{self.folder}/*.{self.fmt}"
-
 
 _TYPES = {
     "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
@@ -98,7 +95,6 @@ STORES = FeedSpec(
     rules=(("StoreName", "trimmed"), ("City", "titled"), ("State", "titled"),
            ("Region", "titled")),
     lineage_first=False,
-    glob="stores/stores.csv",
     multiline=True,
 )
 
@@ -146,6 +142,7 @@ def with_amount(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return df.withColumn(out, line_amount(qty, price))
 
 
-def source_path_from_file(file_col: str, spec: FeedSpec) -> F.Column:
-    """Relative landed path (``<folder>/<file>``) from a full file path or URI."""
-    return F.regexp_extract(F.col(file_col), rf".*/({spec.folder}/[^/]+)$", 1)
+def source_path_from_file(file_col: str, raw_root: str) -> F.Column:
+    """Landed path relative to ``raw_root`` from the full URI of a file below it."""
+    base = quote(root_path(raw_root), safe="/~!$&'()*+,;=:@")
+    return F.substring(strip_scheme(F.col(file_col)), len(base) + 2, 1 << 30)

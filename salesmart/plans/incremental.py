@@ -115,12 +115,17 @@ class BucketedTable:
         out = kept.unionByName(fresh.select(*cur.columns))
         # Materialise before writing: the rows come from the files being replaced.
         out = materialize(out, f"{self.name}-merge")
+        emptied = touched.join(out, BUCKET, "left_anti").collect()
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             out.select(*cur.columns).write.insertInto(self.full_name, overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # The overwrite replaces only buckets that still have rows.
+        if emptied:
+            gone = ", ".join(f"PARTITION ({BUCKET} = {r[0]})" for r in emptied)
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {gone}")
         self.spark.catalog.refreshTable(self.full_name)
         return self.read()
 

@@ -25,11 +25,13 @@ CHUNK = 8 << 20
 COPY_TASKS = 64
 
 
-def _strip_scheme(col):
+def strip_scheme(col):
+    """Column: the path of a URI column."""
     return F.regexp_replace(col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
 
-def _root_path(root: str) -> str:
+def root_path(root: str) -> str:
+    """The path of a folder given as a path or URI, without a last slash."""
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
 
 
@@ -38,10 +40,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Returns (rel_path, length); rel_path uses forward slashes relative to ``root``.
     """
-    base = _root_path(root)
+    base = root_path(root)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length"))
-    rel = F.substring(_strip_scheme(F.col("path")), len(base) + 2, 1 << 30)
+    rel = F.substring(strip_scheme(F.col("path")), len(base) + 2, 1 << 30)
     return files.filter(F.col("length") > 0).select(rel.alias("rel_path"),
                                                     F.col("length").cast("long"))
 
@@ -54,7 +56,7 @@ def arrow_fs(root: str):
     from pyarrow import fs
     root = re.sub(r"^s3[an]://", "s3://", root)
     if root.startswith("file:"):
-        return fs.LocalFileSystem(), _root_path(root) or "/"
+        return fs.LocalFileSystem(), root_path(root) or "/"
     if "://" in root:
         return fs.FileSystem.from_uri(root)
     return fs.LocalFileSystem(), root
@@ -65,19 +67,22 @@ def _copy_batches(src_root: str, dst_root: str):
         src_fs, src_base = arrow_fs(src_root)
         dst_fs, dst_base = arrow_fs(dst_root)
         for pdf in batches:
-            sizes = []
+            sizes, digests = [], []
             for rel in pdf["rel_path"]:
                 target = f"{dst_base.rstrip('/')}/{rel}"
                 dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                n = 0
+                n, digest = 0, hashlib.sha256()
                 with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{rel}") as i, \
                         dst_fs.open_output_stream(target) as o:
                     while chunk := i.read(CHUNK):
                         o.write(chunk)
+                        digest.update(chunk)
                         n += len(chunk)
                 sizes.append(n)
-            yield pd.DataFrame({"rel_path": pdf["rel_path"], "copied": pd.Series(sizes,
-                                                                                 dtype="int64")})
+                digests.append(digest.hexdigest())
+            yield pd.DataFrame({"rel_path": pdf["rel_path"],
+                                "copied": pd.Series(sizes, dtype="int64"),
+                                "sha256": pd.Series(digests, dtype="str")})
     return run
 
 
@@ -85,12 +90,13 @@ def land_files(manifest: DataFrame, src_root: str, dst_root: str,
                tasks: int = COPY_TASKS) -> DataFrame:
     """Copy every manifest file from ``src_root`` to ``dst_root``, same relative path.
 
-    Runs on the executors and returns (rel_path, copied bytes) once the copy is done.
+    Runs on the executors and returns (rel_path, copied, sha256), the bytes copied and
+    their digest, once the copy is done.
     Existing targets are overwritten; other files under ``dst_root`` are left alone.
     """
     work_root(manifest.sparkSession)
     copied = (manifest.select("rel_path").repartition(tasks, "rel_path")
-              .mapInPandas(_copy_batches(src_root, dst_root), "rel_path string, copied long"))
+              .mapInPandas(_copy_batches(src_root, dst_root), "rel_path string, copied long, sha256 string"))
     return materialize(copied, "landed")
 
 

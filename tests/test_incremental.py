@@ -5,6 +5,7 @@ import os
 import pytest
 
 from salesmart.plans import incremental, layers
+from salesmart.sources.lake import Lake
 from tests.conftest import assert_same_rows, duck
 
 
@@ -29,3 +30,14 @@ def test_dim_customer_merge_equals_rebuild(spark, folder, repeats):
 def test_fact_sales_upsert_equals_rebuild(spark, folder, repeats):
     assert_same_rows(incremental.fact_sales_upsert(spark, folder, repeats), duck(folder),
                      layers.GOLD_FACT_SALES_SQL)
+
+
+def test_removing_the_last_row_of_a_bucket(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), prefix="emptied_")
+    table = incremental.BucketedTable(lake, "gold", "few_rows", ["id"], buckets=64)
+    table.create(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string"))
+    key = spark.createDataFrame([(2,)], "id long")
+    table.replace_keys(key, spark.createDataFrame([], "id long, v string"))
+    assert {r.id: r.v for r in table.read().collect()} == {1: "a", 3: "c"}
+    table.replace_keys(key, spark.createDataFrame([(2, "d")], "id long, v string"))
+    assert {r.id: r.v for r in table.read().collect()} == {1: "a", 2: "d", 3: "c"}

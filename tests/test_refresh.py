@@ -117,3 +117,22 @@ def test_command_line_refresh(spark, source, tmp_path, capsys):
     assert {k: int(v) for k, v in lines.items()} == \
         {f"{layer}.{name}": n for (layer, name), n in EXPECTED_ROWS.items()}
     assert spark.table("serve.fact_sales").count() == 5
+
+
+def test_changed_nested_and_added_files_are_loaded(spark, source, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), prefix="changed_")
+    refresh(spark, source, lake)
+    orders = tmp_path / "src" / "orders" / "orders_001.csv"
+    orders.write_text(orders.read_text().replace("11:59:59,2,5.5", "11:59:59,9,5.5"))
+    nested = tmp_path / "src" / "orders" / "2027" / "orders_003.csv"
+    nested.parent.mkdir()
+    header = FILES["orders/orders_001.csv"].split("\n")[0]
+    nested.write_text(f"{header}\n7,1,10,2,2026-12-30 00:00:00,1,1.0,pending,2026-12-30 00:00:00\n")
+    (tmp_path / "src" / "stores" / "more.csv").write_text(
+        "StoreID,StoreName,City,State,Region\n2,Elm,port,north,NORTH\n")
+    refresh(spark, source, lake)
+    fact = {r.OrderID: r for r in lake.read("gold", "fact_sales").collect()}
+    assert fact[1].Quantity == 9
+    assert fact[7].StoreKey is not None
+    paths = {r.OrderID: r.SourcePath for r in lake.read("silver", "orders").collect()}
+    assert paths[7] == "orders/2027/orders_003.csv"
