@@ -24,12 +24,19 @@ def _rewire(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("n"), F.col("hi").alias("m")))
     least = both.groupBy("n").agg(F.least(F.min("m"), F.col("n")).alias("least"))
     up = both.where("m > n").join(least, "n").select(F.col("m").alias("hi"), F.col("least").alias("lo"))
-    up = up.distinct()
     least = up.groupBy("hi").agg(F.min("lo").alias("least"))
     down = up.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return down.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just that one, a centre."""
+    roles = edges.select(F.col("hi").alias("n"), F.lit(1).alias("smaller"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("lo").alias("n"), F.lit(0).alias("smaller"), F.lit(1).alias("centre")))
+    return not (roles.groupBy("n").agg(F.sum("smaller").alias("smaller"), F.max("centre").alias("centre"))
+                .where("smaller > 0 AND smaller + centre > 1").agg(F.count("*")).first()[0])
+
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label the nodes of ``edges`` (columns ``a`` and ``b``) with the least id they reach.
 
@@ -41,12 +48,7 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
                         .distinct(), "edges")
     alone = links.where("hi = lo").select("hi", "lo")
     links = links.where("hi > lo")
-    seen = None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _are_stars(links):
         links = materialize(_rewire(links), "edges")
     stars = links.unionByName(links.select(F.col("lo").alias("hi"), "lo")).unionByName(alone)
     return stars.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component_id"))
