@@ -151,7 +151,7 @@ def _family_links(words: int, percent: int):
         order = np.argsort([len(s) for s in sets], kind="stable")
         label = similar_labels([sets[i] for i in order], percent)
         doc = family["doc"].to_numpy()[order]
-        return pd.DataFrame({"a": doc, "b": doc[label]})
+        return pd.DataFrame({"a": doc, "b": pd.Series(doc).groupby(label).transform("min")})
     return links
 
 
@@ -188,7 +188,7 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             .select("doc", "tag", F.col("component_id").alias("family"))
                             .join(sets.select("doc", "tag", "n").distinct(), ["doc", "tag"])), "families")
     links = _compare(docs, members, words, percent)
-    equal = copies.select(F.col("doc").alias("a"), F.col("first.doc").alias("b"))
+    equal = copies.where("doc != first.doc").select(F.col("doc").alias("a"), F.col("first.doc").alias("b"))
     labels = components(links.unionByName(equal), "a", "b")
     split = members.where("blocks > 1")
     if split.take(1):
