@@ -2,7 +2,8 @@
 
 Candidates come from prefixes. Each set lists its shingles rarest first; two similar sets
 share several shingles within the first part of their lists. So only that part is
-compared, and a set that shares too few of its prefix with any other set is settled.
+compared, and a set that shares too few of its prefix with any other set is settled. So is
+a set of which too little, taken whole, occurs in others: it only holds a common passage.
 What remains falls into small families of sets that share rare shingles.
 
 Within a family the join uses relations between sets. An index lists the positions of the
@@ -92,6 +93,22 @@ def _set_rows(common: np.ndarray, words: int, percent: int):
     return rows
 
 
+def _mostly_shared(docs: DataFrame, some: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``some`` sets of which at least ``percent`` % occurs in the others."""
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc": batch["doc"], "tag": batch["tag"], "tokens": [
+                shingles(text, words).view(np.int64) for text in batch["text"]]})
+
+    sets = store(docs.join(some, ["doc", "tag"]).mapInPandas(whole, "doc long, tag int, tokens array<long>"),
+                 "whole-sets")
+    held = sets.select("doc", "tag", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    shared = (held.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+              .where("least < most").select("token"))
+    return store(held.join(shared, "token").groupBy("doc", "tag", "n").count()
+                 .where(F.col("count") * 100 >= F.col("n") * percent).select("doc", "tag"), "mostly-shared")
+
+
 def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label sets by connected similarity: equal labels, one chain of similar pairs.
 
@@ -180,6 +197,7 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .where("least < most").select("token", "least"))
     tokens = store(tokens.join(shared, "token"), "shared-tokens")
     enough = tokens.groupBy("doc", "tag", "need").count().where("count >= need").select("doc", "tag")
+    enough = _mostly_shared(docs, enough, words, percent)
     tokens = tokens.join(enough, ["doc", "tag"])
     least = tokens.groupBy("token").agg(F.min("doc").alias("least"))
     families = components(tokens.drop("least").join(least, "token").select("doc", "least"), "doc", "least")
