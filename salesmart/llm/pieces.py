@@ -142,7 +142,7 @@ class Vocabulary:
         return encode
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace")
+        text = b"".join(map(self._bytes.__getitem__, ids.tolist())).decode(errors="replace")
         return text[1:] if text.startswith(" ") else text
 
 
