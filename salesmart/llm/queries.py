@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import mixing, neighbours, pieces, quality_model, quality_rules, warc
+from salesmart.llm.common import words
 from salesmart.llm.near_groups import near_groups
 from salesmart.llm.substring_dedup import remove_repeated_passages
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
@@ -75,9 +76,12 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without passages of earlier documents."""
+    """What is left of each document without passages of earlier documents.
+
+    The hash is that of the remaining words joined by one space.
+    """
     out = remove_repeated_passages(_table(spark, sf_dir, "documents"))
-    return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return out.withColumn("kept_sha256", F.sha2(F.array_join(words(F.col("kept")), " "), 256)).drop("kept")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,23 +7,35 @@ block, the match is extended to the longest exact repeat. See ``repeats``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from salesmart.llm.common import keyed, original_id, word_ids
 from salesmart.llm.repeats import covered, repeated_spans
 
+_WORD = re.compile(rb"\S+")
+
+
+def _without(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without each run of marked words; all blanks around a run stay."""
+    places = [word.span() for word in _WORD.finditer(text)]
+    kept, at = [], 0
+    for first, end in np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2):
+        kept.append(text[at:places[first][0]])
+        at = places[end - 1][1]
+    return b"".join((*kept, text[at:]))
+
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text, spans in zip(batch["doc"], batch["text"], batch["spans"]):
-            words = text.split()
-            gone = covered(spans, len(words))
-            kept = [w for w, g in zip(words, gone) if not g] if gone.any() else words
-            rows.append((doc, len(words), len(words) - len(kept), b" ".join(kept)))
+            gone = covered(spans, n := len(text.split()))
+            rows.append((doc, n, int(gone.sum()), _without(text, gone) if gone.any() else text))
         yield pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"])
 
 
@@ -32,8 +44,8 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     """Cut every word covered by ``words`` consecutive words found in an earlier document.
 
     Earlier means a smaller id. Passages are judged on the input, not on what is left.
-    Returns one row per input row: the id, ``n_words``, ``n_removed`` and ``kept`` (the
-    remaining words joined by one space).
+    Returns one row per input row: the id, ``n_words``, ``n_removed`` and ``kept``: the
+    text without the cut passages. Blanks and line breaks before and after a passage stay.
 
     A null or empty text has no words. Rows without an id count as later than all others,
     but not than each other. Rows that share an id are not earlier than each other either,

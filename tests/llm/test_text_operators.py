@@ -82,7 +82,15 @@ def test_repeated_passages(docs):
         starts = [i for i in range(len(w) - n + 1) if first[w[i:i + n]] < (last if r[0] is None else r[0])]
         want.append((str(r[0]), len(w), b" ".join(_cut(w, starts, n)).decode()))
     got = remove_repeated_passages(docs).collect()
-    assert sorted((str(r.doc_id), r.n_words, r.kept) for r in got) == sorted(want)
+    assert sorted((str(r.doc_id), r.n_words, b" ".join(r.kept.encode().split()).decode()) for r in got) == sorted(want)
+
+
+def test_cut_passages_leave_the_layout(spark):
+    passage = "\n".join(f"w{i}" for i in range(13))
+    texts = [passage, f" a\tb\n\n{passage}\n\nc  d\n{passage}", f"\n{passage}\n", "e\n f"]
+    got = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r.n_removed, r.kept) for r in got.orderBy("doc_id").collect()] == [
+        (0, passage), (26, " a\tb\n\n\n\nc  d\n"), (13, "\n\n"), (0, "e\n f")]
 
 
 @pytest.mark.parametrize("task_shingles", [4_000_000, 300])
