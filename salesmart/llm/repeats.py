@@ -9,9 +9,9 @@ buckets that only a few suffixes represent:
    Equal windows hold the same gram at the same place, so they fall into one bucket.
    Consecutive windows mostly share their gram; such a run of windows is one row.
 2. Buckets with a single row hold no repeat and go.
-3. The rest are refined by the identifiers at later offsets: rows whose whole stretch is
-   equal need no further look. Only where stretches differ, which is at the ends of
-   repeated passages, are the identifiers of the single windows compared.
+3. The rest are compared by hash: rows whose whole stretch is equal need no further look.
+   Only where stretches differ, which is at the ends of repeated passages, are the
+   identifiers of the single windows compared.
 
 All windows of one row hold the same gram and so overlap; what they cover is one span.
 """

@@ -1,8 +1,7 @@
 """Remove byte strings that occur more than once in a corpus.
 
-Suffixes are sorted into buckets by an initial gram, and the buckets refined by the
-identifiers found at later offsets, until equal strings of the wanted length are known.
-See ``repeats`` for how a few suffixes stand for all of them.
+Strings of the wanted length fall into buckets by the lowest-hashed gram that they hold;
+within a bucket, equal strings are found by their hashes. See ``repeats``.
 """
 
 from __future__ import annotations
