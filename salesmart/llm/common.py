@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +61,18 @@ def word_ids(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, text.split()), np.uint64)
 
 
-def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def numbered(values: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+    """The number of each string, equal ones alike, and the distinct strings in that order.
+
+    Unlike in ``pandas.factorize``, strings with zero characters differ in what follows these.
+    """
+    known: dict[str, int] = {}
+    codes = np.array([known.setdefault(value, len(known)) for value in values], np.int64)
+    return codes, list(known)
+
+
+def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Identifiers of pairs, made from those of their elements."""
     x = left * _FACTOR + right
     return x ^ (x >> _SHIFT)
 
@@ -76,12 +89,12 @@ def rolling(ids: np.ndarray, length: int) -> np.ndarray:
     out, done, size, runs = None, 0, 1, ids
     while True:
         if length & size:
-            out = runs if out is None else _combine(out[:n - done - size + 1], runs[done:])
+            out = runs if out is None else combined(out[:n - done - size + 1], runs[done:])
             done += size
         size *= 2
         if size > length:
             return out
-        runs = _combine(runs[:-(size // 2)], runs[size // 2:])
+        runs = combined(runs[:-(size // 2)], runs[size // 2:])
 
 
 def lowest_positions(ids: np.ndarray, width: int) -> np.ndarray:

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, neighbours, pieces, quality_model, quality_rules, warc
+from salesmart.llm import collocations, mixing, neighbours, page_text, pieces, quality_model, quality_rules, \
+    token_alignment, warc
 from salesmart.llm.common import words
 from salesmart.llm.near_groups import near_groups
 from salesmart.llm.substring_dedup import remove_repeated_passages
@@ -37,9 +38,13 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary(model_path: str | None = None) -> pieces.Vocabulary:
     """The SentencePiece vocabulary at a path, by default the one in ``TOKENIZER_DIR``."""
-    return pieces.Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.Vocabulary.load(model_path or _tokenizer_file("piece_bpe_32k.model"))
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -111,3 +116,23 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = quality_rules.text_measures(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return quality_rules.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, without what its host prints around articles."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages, to="text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return (collocations.collocations(_table(spark, sf_dir, "documents"))
+            .withColumnRenamed("language", "lang").withColumn("rank", F.col("rank").cast("long")))
+
+
+def token_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary match in each document."""
+    return token_alignment.align_tokens(
+        _table(spark, sf_dir, "documents"), token_alignment.byte_level_tokens(_tokenizer_file("byte_bpe_50k.json")),
+        token_alignment.piece_tokens(_tokenizer_file("piece_bpe_32k.model")))
