@@ -13,14 +13,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html import unescape
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A host's pages are compared in groups of about this many pages and bytes at most.
-GROUP_PAGES, GROUP_BYTES = 50, 8 << 20
+from salesmart.llm.common import prepare
+
+#: A host's pages are compared in groups of this many pages, or fewer if they are long.
+GROUP_PAGES, GROUP_CHARACTERS = 50, 8 << 20
+#: Hosts with more than this part of all pages are spread over tasks; so there are fewer of them.
+LARGE_HOSTS = 10_000
 #: Pages of a group that a class must occur on.
 SUPPORT = 3
 
@@ -231,22 +237,42 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     A null html counts as empty, and an empty page has an empty text. Pages without a host
     are compared with each other. Repeated rows all stay.
 
-    A host's pages are dealt into groups by a hash of their id and content. So neither a large
-    host nor long pages fill a task, and a broken page spoils the template of its group only.
+    Pages come to a task ordered by host and are compared a group at a time, so neither a
+    large host nor long pages fill it. A broken page spoils the template of its group only. The
+    largest hosts are spread over tasks.
     """
+    prepare(pages.sparkSession)
     columns = [c for c in pages.columns if c != to]
     plain = pages.select(columns).toDF(*[f"c{i}" for i in range(len(columns))])
     page_id, url, html = (f"c{columns.index(c)}" for c in (id_col, url_col, html_col))
     host = F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit(""))).alias("host")
-    size = F.octet_length(F.coalesce(html, F.lit("")))
-    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(size) / GROUP_BYTES))
-    large = plain.groupBy(host).agg(groups.alias("groups")).where("groups > 1")
-    dealt = (plain.select("*", host).join(large, "host", "left")
-             .withColumn("part", F.pmod(F.xxhash64(page_id, html), F.coalesce("groups", F.lit(1)))))
+    most = max(pages.count() // LARGE_HOSTS, 10 * GROUP_PAGES)
+    large = plain.groupBy(host).count().where(F.col("count") > most)
+    spots = F.coalesce(F.ceil(F.col("count") / most), F.lit(1))
+    dealt = (plain.select("*", host, F.xxhash64(page_id, html).alias("dice")).join(F.broadcast(large), "host", "left")
+             .withColumn("spot", F.pmod("dice", spots)).drop("count")
+             .repartition("host", "spot").sortWithinPartitions("host", "spot", "dice"))
     schema = plain.withColumn("text", F.lit("")).schema
 
-    def texts(group: pd.DataFrame) -> pd.DataFrame:
-        group["text"] = main_texts(group[html].fillna("").tolist())
-        return group[schema.names]
-
-    return dealt.groupBy("host", "part").applyInPandas(texts, schema).toDF(*columns, to)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, html):
+            found = main_texts([text or "" for text in group[html].to_pylist()])
+            yield from group.select(schema.names[:-1]).append_column("text", pa.array(found, pa.string())).to_batches()
+
+    return dealt.mapInArrow(texts, schema).toDF(*columns, to)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], html: str) -> Iterator[pa.Table]:
+    """Ordered pages in groups of one host; the last group of a batch may go on in the next."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch])
+        frame = table.select(["host", "spot"]).to_pandas().assign(size=pc.utf8_length(table[html]).fill_null(0))
+        of_host = frame.groupby(["host", "spot"])
+        limits = [of_host.cumcount() // GROUP_PAGES, of_host["size"].cumsum() // GROUP_CHARACTERS]
+        ends = frame.groupby(["host", "spot", *limits], sort=False).size().cumsum().tolist()
+        groups = [table.slice(start, end - start) for start, end in zip([0, *ends], ends)]
+        yield from groups[:-1]
+        rest = groups[-1].to_batches() if groups else []
+    if rest:
+        yield pa.Table.from_batches(rest)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
+
 from salesmart.llm import page_text
 
 SITE = """<!DOCTYPE html><html><head><title>{0}</title><style>p > b {{}}</style></head><body class="has-sidebar">
@@ -44,7 +47,10 @@ def test_broken_markup():
         "", "<", "a<b", "x", "x y", "", "t u"]
 
 
-def test_groups_nulls_and_other_columns(spark):
+@pytest.mark.parametrize("large_hosts, group_pages", [(page_text.LARGE_HOSTS, page_text.GROUP_PAGES), (10, 3)])
+def test_groups_nulls_and_other_columns(spark, monkeypatch, large_hosts, group_pages):
+    monkeypatch.setattr(page_text, "LARGE_HOSTS", large_hosts)
+    monkeypatch.setattr(page_text, "GROUP_PAGES", group_pages)
     article = lambda i: f"<nav>menu</nav><article>Text {i}</article>"
     rows = [(i, "http://Host.example/" + str(i), article(i % 7), i, "p") for i in range(230)]
     rows += [(None, None, article(9), 1, "p"), (500, "x", None, 2, None), (501, "http://a.example", "", 3, "p"), rows[0]]
@@ -53,3 +59,12 @@ def test_groups_nulls_and_other_columns(spark):
     want = [(*r, f"Text {r[2].split('Text ')[1].split('<')[0]}" if r[2] else "") for r in rows]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert page_text.extract(pages.limit(0)).collect() == []
+
+
+def test_groups_hold_one_host_and_end_at_their_limits(monkeypatch):
+    monkeypatch.setattr(page_text, "GROUP_PAGES", 3)
+    monkeypatch.setattr(page_text, "GROUP_CHARACTERS", 10)
+    rows = pa.RecordBatch.from_pydict({"host": list("aaaaaaabcc"), "spot": [0] * 10, "html": ["x"] * 7 + ["y" * 50, "z" * 9, "z" * 9]})
+    for cut in range(1, 10):
+        groups = page_text._groups(iter([rows[:cut], rows[cut:]]), "html")
+        assert [len(g) for g in groups] == [3, 3, 1, 1, 1, 1]
