@@ -22,8 +22,8 @@ from salesmart.llm.common import combined, numbered, prepare, store
 
 #: Text that a task reads at a time; equal suffixes in it travel as one row.
 CHUNK_BYTES = 8 << 20
-#: Suffixes sorted by one task call.
-TASK_SUFFIXES = 2_000_000
+#: Suffixes sorted by one task call; a million take about half a gigabyte.
+TASK_SUFFIXES = 300_000
 #: The most bits of the table that tells frequent pairs (32 MB). If it fills up, more suffixes
 #: are sorted in vain; counts stay exact.
 MOST_BITS = 1 << 28
@@ -168,7 +168,7 @@ def phrase_counts(df: DataFrame, text_col: str = "text", language_col: str = "la
     pairs = counts.where("word IS NULL")
     found, total = pairs.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # At most 10,000 pairs are this frequent.
-    busy = pairs.where(F.col("n") > max(TASK_SUFFIXES // 4, total // 10_000)).select("pair").collect()
+    busy = pairs.where(F.col("n") > max(TASK_SUFFIXES, total // 10_000)).select("pair").collect()
     bits = min(max(1 << (16 * found).bit_length(), 1 << 16), MOST_BITS)
     suffixes = texts.mapInPandas(
         _suffixes(spark.sparkContext.broadcast(_table(pairs, bits)), np.array([r.pair for r in busy], np.int64),
