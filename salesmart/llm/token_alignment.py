@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import numbered, prepare, store
 
 #: Text that a task aligns at a time.
-CHUNK_CHARACTERS = 8 << 20
+CHUNK_CHARACTERS = 3 << 20
 #: Tasks among which copies of a very common text are dealt.
 SPOTS = 64
 #: Pairs of ids whose counts are sent to the tasks at a time (16 bytes each). Their number is
