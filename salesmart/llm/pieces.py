@@ -28,7 +28,7 @@ from salesmart.llm.common import prepare
 #: Stands for a space at the start of a piece.
 SPACE = "\u2581"
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
