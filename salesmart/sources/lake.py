@@ -46,9 +46,13 @@ class Lake:
     def _ensure_database(self, db: str, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
 
+    def ensure_layer(self, layer: str) -> None:
+        """Create the layer's database if absent."""
+        self._ensure_database(self.database(layer), f"{self.root}/_db/{layer}")
+
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table ``layer.name`` (data and schema); return it read back."""
-        self._ensure_database(self.database(layer), f"{self.root}/_db/{layer}")
+        self.ensure_layer(layer)
         (df.write.format(self.fmt).mode("overwrite")
          .option("path", self.path(layer, name))
          .saveAsTable(self.table_name(layer, name)))
