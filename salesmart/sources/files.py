@@ -100,6 +100,18 @@ def land_files(manifest: DataFrame, src_root: str, dst_root: str,
     return materialize(copied, "landed")
 
 
+def digest_files(spark: SparkSession, root: str, tasks: int = COPY_TASKS) -> DataFrame:
+    """(rel_path, sha256) of every file under ``root``, read on the executors."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = arrow_fs(root)
+        for pdf in batches:
+            digests = [_digest(fs, f"{base.rstrip('/')}/{rel}") for rel in pdf["rel_path"]]
+            yield pd.DataFrame({"rel_path": pdf["rel_path"], "sha256": pd.Series(digests, dtype="str")})
+
+    return (list_files(spark, root).select("rel_path").repartition(tasks, "rel_path")
+            .mapInPandas(run, "rel_path string, sha256 string"))
+
+
 def _digest(fs, path: str) -> str | None:
     try:
         h = hashlib.sha256()

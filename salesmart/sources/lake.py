@@ -21,13 +21,23 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 class Lake:
+    """Tables of a catalog under ``root``.
+
+    ``catalog`` qualifies every table name (``main.bronze.customers``); without it the
+    session's current catalog holds the tables. ``options`` go to the writer, such as
+    ``overwriteSchema`` for formats that only replace a schema when asked to.
+    """
+
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 prefix: str = "", serve_db: str = "serve"):
+                 prefix: str = "", serve_db: str = "serve", catalog: str | None = None,
+                 options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.prefix = prefix
         self.serve_db = f"{prefix}{serve_db}"
+        self.catalog = catalog
+        self.options = options or {}
 
     @classmethod
     def in_work_root(cls, spark: SparkSession, name: str = "lake", **kw) -> "Lake":
@@ -35,7 +45,7 @@ class Lake:
         return cls(spark, f"{work_root(spark)}/{name}", **kw)
 
     def database(self, layer: str) -> str:
-        return f"{self.prefix}{layer}"
+        return f"{self.catalog}.{self.prefix}{layer}" if self.catalog else f"{self.prefix}{layer}"
 
     def table_name(self, layer: str, name: str) -> str:
         return f"{self.database(layer)}.{name}"
@@ -44,7 +54,8 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def _ensure_database(self, db: str, location: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+        name = ".".join(f"`{part}`" for part in db.split("."))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
     def ensure_layer(self, layer: str) -> None:
         """Create the layer's database if absent."""
@@ -53,7 +64,7 @@ class Lake:
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table ``layer.name`` (data and schema); return it read back."""
         self.ensure_layer(layer)
-        (df.write.format(self.fmt).mode("overwrite")
+        (df.write.format(self.fmt).mode("overwrite").options(**self.options)
          .option("path", self.path(layer, name))
          .saveAsTable(self.table_name(layer, name)))
         return self.read(layer, name)
