@@ -16,6 +16,7 @@ the two differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ from salesmart.operators.graph import components
 SLOTS = 1 << 18
 #: Shingles held by one task while it compares the sets of a family.
 TASK_SHINGLES = 4_000_000
+#: Parts of all shingles that are joined one after the other, to keep shuffle files few.
+TURNS = 8
 #: Sets of a split family that every one of its tasks sees.
 PIVOTS = 32
 
@@ -102,13 +105,22 @@ def _mostly_shared(docs: DataFrame, some: DataFrame, words: int, percent: int) -
 
     sets = store(docs.join(some, ["doc", "tag"]).mapInPandas(whole, "doc long, tag int, tokens array<long>"),
                  "whole-sets")
-    held = sets.select("doc", "tag", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    shared = (held.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-              .where("least < most").select("token"))
-    return store(held.join(shared, "token").groupBy("doc", "tag", "n").count()
+    counts = []
+    for turn in range(TURNS):
+        held = sets.select("doc", "tag", F.size("tokens").alias("n"),
+                           F.explode(_of_turn("tokens", turn)).alias("token"))
+        shared = (held.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+                  .where("least < most").select("token"))
+        counts.append(store(held.join(shared, "token").groupBy("doc", "tag", "n").count(), "shared-counts"))
+    return store(reduce(DataFrame.unionByName, counts).groupBy("doc", "tag", "n").agg(F.sum("count").alias("count"))
                  .where(F.col("count") * 100 >= F.col("n") * percent).select("doc", "tag"), "mostly-shared")
 
 
+def _of_turn(tokens: str, turn: int):
+    """Column: the shingles of an array that are due in this turn."""
+    return F.filter(tokens, lambda x: F.pmod(x, F.lit(TURNS)) == turn)
+
+
 def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label sets by connected similarity: equal labels, one chain of similar pairs.
 
@@ -191,11 +203,14 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     copies = named.groupBy("digest").agg(F.min(F.struct("doc", "tag")).alias("first"))
     copies = store(named.join(copies, "digest").select("doc", "tag", "first"), "equal-sets")
     firsts = copies.where("doc = first.doc AND tag = first.tag").select("doc", "tag").distinct()
-    tokens = (named.join(firsts, ["doc", "tag"])
-              .select("doc", "tag", "need", F.explode("prefix").alias("token")))
-    shared = (tokens.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-              .where("least < most").select("token", "least"))
-    tokens = store(tokens.join(shared, "token"), "shared-tokens")
+    turns = []
+    for turn in range(TURNS):
+        due = named.select("doc", "tag", "need", _of_turn("prefix", turn).alias("due")).join(firsts, ["doc", "tag"])
+        tokens = due.select("doc", "tag", "need", F.explode("due").alias("token"))
+        shared = (tokens.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+                  .where("least < most").select("token", "least"))
+        turns.append(store(tokens.join(shared, "token"), "shared-tokens"))
+    tokens = reduce(DataFrame.unionByName, turns)
     enough = tokens.groupBy("doc", "tag", "need").count().where("count >= need").select("doc", "tag")
     enough = _mostly_shared(docs, enough, words, percent)
     tokens = tokens.join(enough, ["doc", "tag"])
