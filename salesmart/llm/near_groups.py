@@ -32,7 +32,7 @@ SLOTS = 1 << 18
 #: Shingles held by one task while it compares the sets of a family.
 TASK_SHINGLES = 4_000_000
 #: Parts of all shingles that are joined one after the other, to keep shuffle files few.
-TURNS = 8
+TURNS = 3
 #: Sets of a split family that every one of its tasks sees.
 PIVOTS = 32
 
