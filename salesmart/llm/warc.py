@@ -101,28 +101,32 @@ def write_warc(df: DataFrame, root: str, id_col: str = "page_id", url_col: str =
     return store(rows.mapInPandas(_write(root, FILE_BYTES), "file string"), "archives")
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """Unpack the gzip member at a position; raise if it is damaged or cut off."""
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str]:
+    """Unpack the gzip member at a position: its content, its end, and what is wrong with it."""
     unpacker, out = zlib.decompressobj(31), []
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("archive ends within a member")
-        out.append(unpacker.decompress(data[at:at + 65536]))
+            return b"".join(out), at, "archive ends within a member"
+        try:
+            out.append(unpacker.decompress(data[at:at + 65536]))
+        except zlib.error as error:
+            return b"".join(out), at, str(error)
         at = min(at + 65536, len(data))
-    return b"".join(out), at - len(unpacker.unused_data)
+    return b"".join(out), at - len(unpacker.unused_data), ""
 
 
-def _parse(record: bytes) -> tuple[dict, int]:
-    """Check a record and return its fields and full length; raise if it is not valid."""
-    head, found, rest = record.partition(b"\r\n\r\n")
-    if not record.startswith(_VERSION) or not found:
+def _parse(data: bytes, at: int) -> tuple[dict, int]:
+    """The fields of the record at a position and its end; raise if it is not valid."""
+    start = data.find(b"\r\n\r\n", at) + 4
+    if not data.startswith(_VERSION, at) or start < 4:
         raise ValueError("no record header")
     fields = {k.strip().lower(): v.strip() for k, _, v in
-              (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+              (line.partition(":") for line in data[at:start - 4].decode("utf-8", "replace").split("\r\n")[1:])}
     size = int(fields.get("content-length", "-1"))
-    if size < 0 or len(rest) < size + 4 or rest[size:size + 4] != b"\r\n\r\n":
+    end = start + size
+    if size < 0 or data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("record length does not fit")
-    block = rest[:size]
+    block = data[start:end]
     http, found, payload = block.partition(b"\r\n\r\n")
     payload = payload if found and http.startswith(b"HTTP/") else block
     kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
@@ -132,35 +136,48 @@ def _parse(record: bytes) -> tuple[dict, int]:
     bare = lambda name: fields.get(name, "").strip("<>") or None
     return {"record_type": kind, "record_id": bare("warc-record-id"), "uri": fields.get("warc-target-uri"),
             "refers_to": bare("warc-refers-to"), "payload_digest": digest or None,
-            "payload_bytes": int(full[1]) if full else len(payload), "payload": payload}, len(head) + size + 8
+            "payload_bytes": int(full[1]) if full else len(payload), "payload": payload}, end + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive in order, and a row with ``problem`` for each gap."""
-    view, at, gap, problem = memoryview(data), 0, None, ""
-    while at < len(data):
+def _read(data: bytes, at: int, packed: bool) -> tuple[list[dict], int, str]:
+    """What a position holds: the records, where they end, and what is wrong there."""
+    if not (packed and data.startswith(_MEMBER, at)):
         try:
-            if data.startswith(_MEMBER, at):
-                record, end = _member(view, at)
-                fields, _ = _parse(record)
-            else:
-                # Up to the next version line is enough unless the payload holds one itself.
-                nxt = data.find(b"\r\n\r\n" + _VERSION, at)
-                try:
-                    fields, length = _parse(data[at:nxt + 4 if nxt >= 0 else len(data)])
-                except ValueError:
-                    fields, length = _parse(data[at:])
-                end = at + length
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            starts = [x for x in (data.find(_MEMBER, at + 1), data.find(_VERSION, at + 1)) if x >= 0]
-            at = min(starts, default=len(data))
-            continue
-        if gap is not None:
+            fields, end = _parse(data, at)
+        except ValueError as error:
+            return [], at, str(error)
+        return [fields], end, ""
+    content, end, problem = _member(memoryview(data), at)
+    inside = list(salvage(content, packed=False))
+    if problem:  # only what a digest confirms
+        return [r for r in inside if r.get("record_type") == "response" and r["payload_digest"]], at, problem
+    for row in inside:
+        if "problem" in row:
+            row["problem"] += f" ({row['length']} bytes at {row['offset']} of an unpacked member)"
+    if all("problem" in row for row in inside):
+        return [], at, inside[0]["problem"] if inside else "empty member"
+    return inside, end, ""
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
+    """All valid records of an archive in order, and a row with ``problem`` for each gap.
+
+    A gzip member may hold one record, several, or a whole archive; its records all have the
+    member's offset and length. Of a damaged member, the records before the damage come back,
+    if their digests fit, with length 0. ``packed`` says whether there can be members at all.
+    """
+    at, gap, problem = 0, None, ""
+    while at < len(data):
+        found, end, fault = _read(data, at, packed)
+        if gap is not None and (found or not fault):
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        yield {"offset": at, "length": end - at, **fields}
+        yield from ({**row, "offset": at, "length": end - at} for row in found)
+        if fault:
+            if gap is None:
+                gap, problem = at, fault
+            starts = [data.find(_VERSION, at + 1), data.find(_MEMBER, at + 1) if packed else -1]
+            end = min((x for x in starts if x >= 0), default=len(data))
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
