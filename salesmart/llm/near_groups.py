@@ -16,7 +16,6 @@ the two differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,8 +30,6 @@ from salesmart.operators.graph import components
 SLOTS = 1 << 18
 #: Shingles held by one task while it compares the sets of a family.
 TASK_SHINGLES = 4_000_000
-#: Parts of all shingles that are joined one after the other, to keep shuffle files few.
-TURNS = 3
 #: Sets of a split family that every one of its tasks sees.
 PIVOTS = 32
 
@@ -96,29 +93,75 @@ def _set_rows(common: np.ndarray, words: int, percent: int):
     return rows
 
 
-def _mostly_shared(docs: DataFrame, some: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``some`` sets of which at least ``percent`` % occurs in the others."""
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _meet(tokens: np.ndarray, codes: np.ndarray, link: bool) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Find the sets that share shingles, and what others need to know of these.
+
+    Returns (code, value) pairs: with ``link``, the least code that a shared shingle leads
+    to, else how many shared shingles a set has. The other results are the places of one
+    entry for each shingle, and the code to pass on with it. When counting, that is 0 once
+    all holders of the shingle are counted.
+    """
+    order = np.argsort(tokens, kind="stable")
+    ordered = tokens[order]
+    start = np.flatnonzero(np.concatenate((np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1])))
+    size = np.diff(np.append(start, len(ordered)))
+    shared = np.repeat(size > 1, size)
+    held = codes[order]
+    least = np.minimum.reduceat(held, start) if len(start) else held
+    if link:
+        pairs = pd.DataFrame({"code": held[shared], "value": np.repeat(least, size)[shared]}).drop_duplicates()
+        return pairs, order[start], least
+    code, count = np.unique(held[shared & (held != 0)], return_counts=True)
+    return pd.DataFrame({"code": code, "value": count}), order[start], np.where(size > 1, 0, held[start])
+
+
+def _shared(sets: DataFrame, n_tokens: int, link: bool, words: int = 0) -> DataFrame:
+    """(code, value) pairs of ``_meet`` over all sets, given as (code, tokens) or (code, text).
+
+    Each task first settles the shingles that its own sets share and passes on one entry for
+    each shingle. So a shingle that very many sets hold reaches the next task once from each
+    task, not once from each set. Entries travel as packed arrays, a few bytes each.
+    """
+    buckets = n_tokens // TASK_SHINGLES + 8
+
+    def deal(tokens: list[np.ndarray], codes: list[int]) -> pd.DataFrame:
+        token = np.concatenate(tokens).astype(np.int64, copy=False)
+        found, at, passed = _meet(token, np.repeat(np.array(codes, np.int64), [len(x) for x in tokens]), link)
+        back = np.argsort(at)  # entries of one set stay together, which compresses well
+        token, passed = token[at[back]], passed[back]
+        bucket = token.view(np.uint64) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(1, buckets, dtype=np.uint64))
+        rows = pd.DataFrame({"bucket": np.arange(buckets, dtype=np.int32),
+                             "tokens": [x.tobytes() for x in np.split(token[order], cuts)],
+                             "codes": [x.tobytes() for x in np.split(passed[order], cuts)],
+                             "found": [x.to_numpy(np.int64).tobytes() for x in
+                                       (found.iloc[i::buckets] for i in range(buckets))]})
+        return rows[(rows["tokens"] != b"") | (rows["found"] != b"")]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens, codes, held = [], [], 0
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "tag": batch["tag"], "tokens": [
-                shingles(text, words).view(np.int64) for text in batch["text"]]})
+            for code, value in zip(batch["code"], batch.iloc[:, 1]):
+                tokens.append(shingles(value, words).view(np.int64) if words else value)
+                codes.append(code)
+                held += len(tokens[-1])
+                if held >= TASK_SHINGLES:
+                    yield deal(tokens, codes)
+                    tokens, codes, held = [], [], 0
+        if tokens:
+            yield deal(tokens, codes)
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        token, code, found = (np.frombuffer(b"".join(rows[x]), np.int64) for x in ("tokens", "codes", "found"))
+        return pd.concat([pd.DataFrame(found.reshape(-1, 2), columns=["code", "value"]), _meet(token, code, link)[0]])
 
-    sets = store(docs.join(some, ["doc", "tag"]).mapInPandas(whole, "doc long, tag int, tokens array<long>"),
-                 "whole-sets")
-    counts = []
-    for turn in range(TURNS):
-        held = sets.select("doc", "tag", F.size("tokens").alias("n"),
-                           F.explode(_of_turn("tokens", turn)).alias("token"))
-        shared = (held.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-                  .where("least < most").select("token"))
-        counts.append(store(held.join(shared, "token").groupBy("doc", "tag", "n").count(), "shared-counts"))
-    return store(reduce(DataFrame.unionByName, counts).groupBy("doc", "tag", "n").agg(F.sum("count").alias("count"))
-                 .where(F.col("count") * 100 >= F.col("n") * percent).select("doc", "tag"), "mostly-shared")
+    packed = sets.mapInPandas(pack, "bucket int, tokens binary, codes binary, found binary")
+    return packed.groupBy("bucket").applyInPandas(join, "code long, value long")
 
 
-def _of_turn(tokens: str, turn: int):
-    """Column: the shingles of an array that are due in this turn."""
-    return F.filter(tokens, lambda x: F.pmod(x, F.lit(TURNS)) == turn)
+def _total(sets: DataFrame, size: str) -> int:
+    return sets.agg(F.sum(size)).first()[0] or 0
 
 
 def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -200,28 +243,27 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         _set_rows(_common(docs, words), words, percent),
         "doc long, tag int, n long, need long, digest binary, prefix array<long>"), "sets")
     named = sets.where((F.col("n") > 0) & (F.col("doc") != NO_ID))
-    copies = named.groupBy("digest").agg(F.min(F.struct("doc", "tag")).alias("first"))
-    copies = store(named.join(copies, "digest").select("doc", "tag", "first"), "equal-sets")
-    firsts = copies.where("doc = first.doc AND tag = first.tag").select("doc", "tag").distinct()
-    turns = []
-    for turn in range(TURNS):
-        due = named.select("doc", "tag", "need", _of_turn("prefix", turn).alias("due")).join(firsts, ["doc", "tag"])
-        tokens = due.select("doc", "tag", "need", F.explode("due").alias("token"))
-        shared = (tokens.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-                  .where("least < most").select("token", "least"))
-        turns.append(store(tokens.join(shared, "token"), "shared-tokens"))
-    tokens = reduce(DataFrame.unionByName, turns)
-    enough = tokens.groupBy("doc", "tag", "need").count().where("count >= need").select("doc", "tag")
-    enough = _mostly_shared(docs, enough, words, percent)
-    tokens = tokens.join(enough, ["doc", "tag"])
-    least = tokens.groupBy("token").agg(F.min("doc").alias("least"))
-    families = components(tokens.drop("least").join(least, "token").select("doc", "least"), "doc", "least")
-
-    members = store(_blocks(enough.join(families, enough["doc"] == families["node"])
-                            .select("doc", "tag", F.col("component_id").alias("family"))
-                            .join(sets.select("doc", "tag", "n").distinct(), ["doc", "tag"])), "families")
+    # Codes (never 0) only choose what to compare. Two sets with one code are compared once more, not lost.
+    firsts = store(named.groupBy("digest").agg(F.min(F.struct("doc", "tag", "n", "need")).alias("first"))
+                   .select("digest", "first.*", F.xxhash64("digest").bitwiseOR(F.lit(1)).alias("code")), "distinct-sets")
+    prefixes = named.select("doc", "tag", "prefix")
+
+    def enough(shared: DataFrame, least) -> DataFrame:
+        counts = shared.groupBy("code").agg(F.sum("value").alias("count"))
+        return firsts.join(counts, "code").where(F.col("count") >= least).drop("count", "digest")
+
+    some = store(enough(_shared(prefixes.join(firsts, ["doc", "tag"]).select("code", "prefix"),
+                                _total(sets, F.size("prefix")), link=False), F.col("need")), "prefix-shared")
+    some = store(enough(_shared(docs.join(some, ["doc", "tag"]).select("code", "text"),
+                                _total(some, "n"), link=False, words=words),
+                        F.ceil(F.col("n") * percent / 100)), "mostly-shared")
+    families = components(_shared(prefixes.join(some, ["doc", "tag"]).select("code", "prefix"),
+                                  _total(some, "n"), link=True), "code", "value")
+    members = store(_blocks(some.join(families, some["code"] == families["node"])
+                            .select("doc", "tag", "n", F.col("component_id").alias("family"))), "families")
     links = _compare(docs, members, words, percent)
-    equal = copies.where("doc != first.doc").select(F.col("doc").alias("a"), F.col("first.doc").alias("b"))
+    equal = (named.select("digest", F.col("doc").alias("a")).join(firsts.select("digest", F.col("doc").alias("b")), "digest")
+             .where("a != b").select("a", "b"))
     labels = components(links.unionByName(equal), "a", "b")
     split = members.where("blocks > 1")
     if split.take(1):
@@ -244,7 +286,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     placed = members.join(size, "family").withColumn("dice", F.pmod(F.xxhash64("doc"), F.lit(1 << 30)))
     pivot = (F.col("blocks") > 1) & (F.col("dice") < F.lit(float(PIVOTS << 30)) / F.col("rows"))
     own = F.array(F.pmod("dice", F.col("blocks")).cast("int"))
-    return placed.select("doc", "tag", "family", "blocks", F.explode(
+    return placed.select("doc", "tag", "n", "family", "blocks", F.explode(
         F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("block"))
 
 
@@ -257,22 +299,22 @@ def _unsettled(split: DataFrame, labels: DataFrame) -> DataFrame:
     held = split.join(labels, split["doc"] == labels["node"]).drop("node")
     largest = (held.groupBy("family", "component_id").count().groupBy("family")
                .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main")))
-    rest = held.join(largest, "family").where("component_id != main").select("doc", "tag", "family", "blocks")
+    rest = held.join(largest, "family").where("component_id != main").select("doc", "tag", "n", "family", "blocks")
     rest = rest.distinct()
     chunks = rest.groupBy("family").agg(F.ceil(F.count("*") / 1000).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("chunks")).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     queries = (rest.join(chunks, "family").withColumn("chunk", chunk).select(
-        "doc", "tag", "family", "chunk", "chunks", every("blocks").alias("block")))
+        "doc", "tag", "n", "family", "chunk", "chunks", every("blocks").alias("block")))
     others = split.join(chunks, "family").select(
-        "doc", "tag", "family", every("chunks").alias("chunk"), "chunks", "block")
+        "doc", "tag", "n", "family", every("chunks").alias("chunk"), "chunks", "block")
     return queries.unionByName(others).select(
-        "doc", "tag", "family", (F.col("block") * F.col("chunks") + F.col("chunk")).alias("block"))
+        "doc", "tag", "n", "family", (F.col("block") * F.col("chunks") + F.col("chunk")).alias("block"))
 
 
 def _compare(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Link the similar sets within each block of a family."""
     texts = docs.join(members.select("doc", "tag", "family", "block"), ["doc", "tag"])
-    calls = members.count() // 1000 + 1  # one task call handles many small families
+    calls = _total(members, "n") * 4 // TASK_SHINGLES + 1  # one task call handles many small families
     return store(texts.groupBy(F.pmod(F.xxhash64("family", "block"), F.lit(calls))).applyInPandas(
         _family_links(words, percent), "a long, b long"), "links")
