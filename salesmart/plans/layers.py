@@ -118,13 +118,13 @@ def silver_stores(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Latest version of each order if valid, with its amount; table silver.orders."""
-    return _write(spark, SalesModel.from_feeds(spark, feed_dir).silver_orders,
+    return _write(spark, SalesModel.from_feeds(spark, feed_dir, materialize=False).silver_orders,
                   "silver", "orders")
 
 
 def gold_dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Type-2 customer dimension; table gold.dim_customer."""
-    return _write(spark, SalesModel.from_feeds(spark, feed_dir).dim_customer,
+    return _write(spark, SalesModel.from_feeds(spark, feed_dir, materialize=False).dim_customer,
                   "gold", "dim_customer")
 
 
