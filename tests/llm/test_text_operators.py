@@ -93,6 +93,19 @@ def test_cut_passages_leave_the_layout(spark):
         (0, passage), (26, " a\tb\n\n\n\nc  d\n"), (13, "\n\n"), (0, "e\n f")]
 
 
+def test_family_keys_join_only_sets_of_like_size(spark):
+    """Sets with the same rare shingle share a key if their sizes allow similarity, and none if they are far apart."""
+    sizes = [*range(1, 200), 3 ** 12, 4 * 3 ** 11, 4 ** 12]
+    sets = spark.createDataFrame([(n, [5]) for n in sizes], "n long, prefix array<long>")
+    keys = {r.n: set(r["keys"]) for r in sets.select("n", near_groups._family_keys(75).alias("keys")).collect()}
+    for a in sizes:
+        for b in sizes:
+            if a <= b and 100 * a >= 75 * b:
+                assert keys[a] & keys[b]
+            elif b >= 2 * a:
+                assert not keys[a] & keys[b]
+
+
 @pytest.mark.parametrize("task_shingles", [4_000_000, 300])
 def test_near_groups(docs, monkeypatch, task_shingles):
     monkeypatch.setattr(near_groups, "TASK_SHINGLES", task_shingles)
