@@ -239,6 +239,19 @@ def test_quality_model_on_held_out_labels(spark, sf):
     assert queries.quality_scores(spark, sf).count() == docs.count()
 
 
+def test_quality_model_learns_from_every_label(spark):
+    """The few bad documents are a small part of many labels, and a model that missed any of them would differ."""
+    # Made up for the test: good texts of plain words, bad ones full of symbols.
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 10000 = 7 THEN repeat('#$ ', 20) ELSE concat('plain words ', id) END AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10000 != 7) AS quality")
+    model = quality_model.train(docs, labels)
+    strength = np.array([quality_model.features(r.text.encode()) @ model.weights for r in docs.collect()])
+    threshold = np.log(quality_model.CUT / (1 - quality_model.CUT)) - model.offset
+    assert threshold == pytest.approx(np.quantile(strength, 3 / 30_000))
+    assert [r.doc_id for r in quality_model.score(docs, model).where("score < 0.3").orderBy("doc_id").collect()] == [7, 10_007, 20_007]
+
+
 def test_quality_model_takes_odd_input(docs, spark):
     model = quality_model.train(docs, spark.createDataFrame([(91, 1), (90, None)], "doc_id long, quality int"))
     assert all(0 <= r.score <= 1 for r in quality_model.score(docs, model).collect())
