@@ -3,8 +3,8 @@ they equal a full rebuild.
 
 Without a transactional table format, a table is kept as Parquet partitioned by a hash
 bucket of its business key. A merge computes the new rows of the keys the batch
-touches, and rewrites only the buckets those keys fall in, with Spark's dynamic
-partition overwrite; every other bucket's files stay untouched.
+touches, writes only the buckets those keys fall in anew, and points the table's
+partitions to them; every other bucket's files stay untouched.
 
 To equal a rebuild, the merge state keeps what the published table forgets:
 
@@ -19,9 +19,11 @@ state already holding a batch's rows keeps the same winners.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.keys import surrogate_key
@@ -33,6 +35,7 @@ from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES,
 from salesmart.plans.gold import DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
 from salesmart.plans.silver import chosen_versions, silver, silver_columns
 from salesmart.session import materialize, use_utc, work_root
+from salesmart.sources.files import arrow_fs
 from salesmart.sources.lake import Lake
 
 BUCKET = "_bucket"
@@ -103,31 +106,51 @@ class BucketedTable:
         return cur.join(k, _null_safe(cur, k, self.keys), "left_semi")
 
     def replace_keys(self, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """Replace all rows of ``keys`` by ``new_rows``; rewrite only their buckets."""
+        """Replace all rows of ``keys`` by ``new_rows``; rewrite only their buckets.
+
+        ``new_rows`` holds no other keys. Old and new rows of a bucket meet in one shuffle
+        and are written once, to a new folder that the table's partitions then point to, so
+        the rows being replaced stay readable until the new ones are complete.
+        """
         work_root(self.spark)
         cur = self.read()
-        k = keys.select(*self.keys).distinct().withColumn(
-            BUCKET, bucket_of(*self.keys, buckets=self.buckets))
-        touched = k.select(BUCKET).distinct()
-        kept = (cur.join(touched, BUCKET, "left_semi")
-                .join(k.drop(BUCKET), _null_safe(cur, k, self.keys), "left_anti"))
-        fresh = new_rows.withColumn(BUCKET, bucket_of(*self.keys, buckets=self.buckets))
-        out = kept.unionByName(fresh.select(*cur.columns))
-        # Materialise before writing: the rows come from the files being replaced.
-        out = materialize(out, f"{self.name}-merge")
-        emptied = touched.join(out, BUCKET, "left_anti").collect()
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.select(*cur.columns).write.insertInto(self.full_name, overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        # The overwrite replaces only buckets that still have rows.
-        if emptied:
-            gone = ", ".join(f"PARTITION ({BUCKET} = {r[0]})" for r in emptied)
+        columns = [c for c in cur.columns if c != BUCKET]
+        bucket = bucket_of(*self.keys, buckets=self.buckets).alias(BUCKET)
+        touched = {r[0] for r in keys.select(bucket).distinct().collect()}
+        if not touched:
+            return cur
+        old, key, new = range(3)
+        typed = [F.col(c).cast(cur.schema[c].dataType).alias(c) for c in columns]
+        rows = (cur.filter(F.col(BUCKET).isin(*touched)).select(*columns, BUCKET, F.lit(old).alias("_kind"))
+                .unionByName(new_rows.select(*typed, bucket, F.lit(new).alias("_kind")))
+                .unionByName(keys.select(*self.keys).distinct().select("*", bucket, F.lit(key).alias("_kind")),
+                             allowMissingColumns=True))
+        same_key = Window.partitionBy(BUCKET, *self.keys)
+        kept = (rows.repartition(BUCKET).withColumn("_newest", F.max("_kind").over(same_key))
+                .filter((F.col("_kind") == new) | (F.col("_newest") == old)).select(*columns, BUCKET))
+        folder = f"{self.lake.root}/_buckets/{self.layer}/{self.name}-{uuid.uuid4().hex[:12]}"
+        kept.write.format(self.lake.fmt).partitionBy(BUCKET).save(folder)
+        self._point_to(folder, touched)
+        return self.read()
+
+    def _point_to(self, folder: str, touched: set[int]) -> None:
+        """Let the partitions of the touched buckets read ``folder``; drop those without rows."""
+        fs, base = arrow_fs(folder)
+        names = [f.base_name for f in fs.get_file_info(FileSelector(base))]
+        written = {int(n.split("=")[1]) for n in names if n.startswith(f"{BUCKET}=")}
+        if written - touched:
+            raise ValueError(f"new rows of {self.full_name} have keys that are not to be replaced")
+        known = {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+        for b in written & known:
+            self.spark.sql(f"ALTER TABLE {self.full_name} PARTITION ({BUCKET} = {b}) "
+                           f"SET LOCATION '{folder}/{BUCKET}={b}'")
+        if added := written - known:
+            parts = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{folder}/{BUCKET}={b}'" for b in added)
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD {parts}")
+        if emptied := (touched & known) - written:
+            gone = ", ".join(f"PARTITION ({BUCKET} = {b})" for b in emptied)
             self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {gone}")
         self.spark.catalog.refreshTable(self.full_name)
-        return self.read()
 
 
 def batch_filter(df: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:

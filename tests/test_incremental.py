@@ -41,3 +41,18 @@ def test_removing_the_last_row_of_a_bucket(spark, tmp_path):
     assert {r.id: r.v for r in table.read().collect()} == {1: "a", 3: "c"}
     table.replace_keys(key, spark.createDataFrame([(2, "d")], "id long, v string"))
     assert {r.id: r.v for r in table.read().collect()} == {1: "a", 2: "d", 3: "c"}
+
+
+def test_replaced_rows_stay_readable_and_are_written_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), prefix="moved_")
+    table = incremental.BucketedTable(lake, "gold", "moved_rows", ["id"], buckets=4)
+    before = table.create(spark.createDataFrame([(None, "n"), *((i, "old") for i in range(40))], "id long, v string"))
+    files = before.inputFiles()
+    new = spark.createDataFrame([(None, "new"), (1, "new"), (1, "twice")], "id long, v string")
+    after = table.replace_keys(spark.createDataFrame([(None,), (1,), (2,), (2,)], "id long"), new)
+    assert sorted(((r.id, r.v) for r in after.collect()), key=str) == \
+        sorted([(None, "new"), (1, "new"), (1, "twice"), *((i, "old") for i in (0, *range(3, 40)))], key=str)
+    assert spark.read.parquet(*files).count() == 41
+    with pytest.raises(ValueError, match="not to be replaced"):
+        table.replace_keys(spark.createDataFrame([(1,)], "id long"),
+                           spark.createDataFrame([(i, "stray") for i in range(40)], "id long, v string"))
