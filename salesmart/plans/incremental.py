@@ -89,7 +89,7 @@ class BucketedTable:
         rows = df.withColumn(BUCKET, bucket_of(*self.keys, buckets=buckets))
         self.lake._ensure_database(self.lake.database(self.layer),
                                    f"{self.lake.root}/_db/{self.layer}")
-        (rows.write.format(self.lake.fmt).mode("overwrite").partitionBy(BUCKET)
+        (rows.write.format(self.lake.fmt).mode("overwrite").options(**self.lake.options).partitionBy(BUCKET)
          .option("path", self.lake.path(self.layer, self.name))
          .saveAsTable(self.full_name))
         self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES "
@@ -129,7 +129,7 @@ class BucketedTable:
         kept = (rows.repartition(BUCKET).withColumn("_newest", F.max("_kind").over(same_key))
                 .filter((F.col("_kind") == new) | (F.col("_newest") == old)).select(*columns, BUCKET))
         folder = f"{self.lake.root}/_buckets/{self.layer}/{self.name}-{uuid.uuid4().hex[:12]}"
-        kept.write.format(self.lake.fmt).partitionBy(BUCKET).save(folder)
+        kept.write.format(self.lake.fmt).options(**self.lake.options).partitionBy(BUCKET).save(folder)
         self._point_to(folder, touched)
         return self.read()
 

@@ -25,7 +25,9 @@ class Lake:
 
     ``catalog`` qualifies every table name (``main.bronze.customers``); without it the
     session's current catalog holds the tables. ``options`` go to the writer, such as
-    ``overwriteSchema`` for formats that only replace a schema when asked to.
+    ``overwriteSchema`` for formats that only replace a schema when asked to. Parquet is
+    compressed with zstd: most of a fact row is keys in hex, which it halves and Spark's
+    default codec cannot shorten.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
@@ -37,7 +39,7 @@ class Lake:
         self.prefix = prefix
         self.serve_db = f"{prefix}{serve_db}"
         self.catalog = catalog
-        self.options = options or {}
+        self.options = ({"compression": "zstd"} if fmt == "parquet" else {}) | (options or {})
 
     @classmethod
     def in_work_root(cls, spark: SparkSession, name: str = "lake", **kw) -> "Lake":

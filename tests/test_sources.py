@@ -114,3 +114,10 @@ def test_file_uris_land_like_paths(spark, tree, tmp_path):
     got = {r.rel_path: r.same_as_source for r in
            compare_trees(spark, f"file:{tree}", f"file:{raw}").collect()}
     assert got == {"stores/stores.csv": True, "products/p.json": True, "deep/er/x.csv": True}
+
+
+def test_hex_keys_take_half_their_length_on_disk(spark, tmp_path):
+    keys = spark.range(20_000).selectExpr("sha2(cast(id AS string), 256) AS k").coalesce(1)
+    Lake(spark, str(tmp_path), prefix="packed_").write(keys, "gold", "hex_keys")
+    size = sum(f.stat().st_size for f in (tmp_path / "gold" / "hex_keys").glob("*.parquet"))
+    assert size < 0.6 * 64 * 20_000
