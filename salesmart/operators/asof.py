@@ -9,10 +9,9 @@ key's first version, get NULL columns and stay.
 Rather than a range join, which compares every fact of a key with every version of
 that key (quadratic for a hot key), facts and versions are unioned, sorted by time
 within the key, and the last version seen is carried forward. Hot keys are split into
-time buckets; a fact whose bucket holds no earlier version takes the last version of
-the key's earlier buckets from a small stitch table with one row per hot key and
-bucket. Every shuffle is keyed by a well-spread column set, and no pair of rows is
-ever enumerated.
+time buckets, each opened by the last version of the key's earlier buckets, which adds one
+row per hot key and bucket. So facts are shuffled once, by a well-spread column set, and no
+pair of rows is ever enumerated.
 """
 
 from __future__ import annotations
@@ -68,6 +67,17 @@ def join_as_of(facts: DataFrame, history: DataFrame, on: list[str], at: str,
         "_bucket", F.when(F.col("_hot"), time_bucket(F.col("_t"), bucket_seconds))
         .otherwise(F.lit(0)))
     part = [*on, "_bucket"]
+    # For hot keys, the last version of all earlier buckets opens each bucket. It has no
+    # time, so it sorts before everything else there.
+    per_bucket = (both.filter(F.col("_hot")).groupBy(*part).agg(
+        F.max(F.when(F.col("_kind") == 0, F.struct(F.col("_t"), F.col("_payload"))))
+        .alias("_last")))
+    w_b = (Window.partitionBy(*on).orderBy("_bucket")
+           .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.last(F.col("_last._payload"), ignorenulls=True).over(w_b)
+    opening = (per_bucket.select(*part, before.alias("_payload")).filter(F.col("_payload").isNotNull())
+               .withColumns({"_kind": F.lit(0), "_hot": F.lit(True)}))
+    both = both.unionByName(opening, allowMissingColumns=True)
     # Facts of a hot key go to one of ``salts`` tasks by a hash of the fact; every
     # version of a hot key goes to all of them. Cold keys keep a single salt.
     salt_list = (F.when(F.col("_hot") & (F.col("_kind") == 0),
@@ -78,28 +88,12 @@ def join_as_of(facts: DataFrame, history: DataFrame, on: list[str], at: str,
     salted = both.withColumn("_salt", F.explode(salt_list))
     # Versions sort before facts at the same instant: a fact at a change instant
     # belongs to the new version.
-    w = (Window.partitionBy(*part, "_salt").orderBy(F.col("_t"), F.col("_kind"))
+    w = (Window.partitionBy(*part, "_salt").orderBy(F.col("_t").asc_nulls_first(), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = salted.withColumn("_seen", F.last("_payload", ignorenulls=True).over(w))
-
-    # Stitch table for hot keys: the last version of all earlier buckets.
-    per_bucket = (both.filter(F.col("_hot")).groupBy(*part).agg(
-        F.max(F.when(F.col("_kind") == 0, F.struct(F.col("_t"), F.col("_payload"))))
-        .alias("_last")))
-    w_b = (Window.partitionBy(*on).orderBy("_bucket")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    stitch = per_bucket.select(
-        *[F.col(c).alias(f"_s_{c}") for c in part],
-        F.last(F.col("_last._payload"), ignorenulls=True).over(w_b).alias("_before"))
-
-    fact_rows = carried.filter(F.col("_kind") == 1)
-    cond = reduce(lambda a, b: a & b,
-                  [fact_rows[c] == stitch[f"_s_{c}"] for c in part])
-    joined = fact_rows.join(stitch, cond, "left")
-    found = F.coalesce(F.col("_seen"), F.col("_before"))
-    matched = joined.select(
+    matched = carried.filter(F.col("_kind") == 1).select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
-        *[found.getField(c).alias(c) for c in take])
+        *[F.col("_seen").getField(c).alias(c) for c in take])
 
     unmatched = loose_facts.select(
         *fact_cols,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.skew import null_safe_on
+from salesmart.session import materialize
 
 CHANGE, CHANGED = "change", "changed"
 
@@ -40,6 +41,21 @@ def diff(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
                     *[value(c) for c in columns]))
 
 
+def unequal(before: DataFrame, after: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of both states without those that are the same in each.
+
+    Both states have the same columns. What is left is written once, so columns that are
+    costly to make or to move can be added to it before ``diff``.
+    """
+    def packed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], F.struct(*after.columns).alias(name))
+
+    same_key = reduce(lambda a, b: a & b, [F.col(f"_old_{k}").eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    pairs = materialize(packed(before, "old").join(packed(after, "new"), same_key, "full")
+                        .where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new"), "unequal")
+    return tuple(pairs.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("old", "new"))
+
+
 def apply_changes(before: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """The state after ``changes``: touched keys leave, inserted and updated rows enter."""
     kept = before.join(changes, null_safe_on(before, changes, keys), "left_anti")

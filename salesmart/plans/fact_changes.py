@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.changes import diff
+from salesmart.operators.changes import diff, unequal
+from salesmart.plans.gold import keyed_sales
 from salesmart.plans.incremental import batch_filter
 from salesmart.plans.layers import SalesModel
 from salesmart.plans.sql_parts import with_core
@@ -14,15 +15,25 @@ EARLIER = ("_001.csv", "_002.csv")
 
 def fact_before_and_after(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sales fact without and with the last batch of customers and orders."""
+    before, after = _models(spark, feed_dir)
+    return before.fact_sales, after.fact_sales
+
+
+def _models(spark: SparkSession, feed_dir: str) -> tuple[SalesModel, SalesModel]:
     after = SalesModel.from_feeds(spark, feed_dir)
     before = SalesModel(batch_filter(after.raw_customers, EARLIER), after.raw_products, after.raw_stores,
                         batch_filter(after.raw_orders, EARLIER))
-    return before.fact_sales, after.fact_sales
+    return before, after
 
 
 def fact_sales_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """What the last batch inserted, updated and deleted in the sales fact, by order."""
-    return diff(*fact_before_and_after(spark, feed_dir), ["OrderID"])
+    """What the last batch inserted, updated and deleted in the sales fact, by order.
+
+    Orders are compared before their keys are hashed; only those that differ get keys.
+    """
+    before, after = _models(spark, feed_dir)
+    old, new = unequal(before.sales_lines, after.sales_lines, ["OrderID"])
+    return diff(keyed_sales(old), keyed_sales(new), ["OrderID"])
 
 
 _AFTER = with_core("SELECT * FROM gold_fact_sales")

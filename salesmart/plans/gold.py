@@ -5,8 +5,8 @@
 * ``dim_product`` / ``dim_store`` - silver rows under a hash of the id.
 * ``dim_date`` - every day from the first to the last order day of valid orders.
 * ``fact_sales`` - one row per valid order, keyed to the customer version in force at
-  order time (point-in-time join) and to product, store and day. Keys always come from
-  the joins, never from hashing the fact's own ids, so orphans stay visible as NULLs.
+  order time (point-in-time join) and to product, store and day. An id is hashed to a key
+  only where its join found a dimension row, so orphans stay visible as NULLs.
 """
 
 from __future__ import annotations
@@ -67,6 +67,42 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
     return with_calendar(date_spine(date_bounds(silver_orders, "OrderDate")))
 
 
+def sales_lines(silver_orders: DataFrame, customers: DataFrame, products: DataFrame,
+                stores: DataFrame, calendar: DataFrame,
+                hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = (),
+                customer_take: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with what the joins find in the dimensions, before keys are hashed.
+
+    Hashed keys are the longest columns of the fact by far and do not compress. So the joins
+    carry the start of the customer version and marks for a known product and store, from
+    which ``keyed_sales`` makes the keys.
+    """
+    orders = silver_orders.select(
+        "OrderID", "CustomerID", "ProductID", "StoreID", "OrderDate", "Quantity",
+        "UnitPrice", "OrderStatus", *[F.col(c).alias(f"_order_{c}") for c in keep])
+    hist = customers.select("CustomerID", F.col("EffectiveStart").alias("_version"),
+                            *[F.col(c).alias(f"_customer_{c}") for c in customer_take])
+    facts = join_as_of(orders, hist, ["CustomerID"], "OrderDate", "_version",
+                       ["_version", *[f"_customer_{c}" for c in customer_take]],
+                       hot_rows=hot_rows)
+    facts = lookup(facts, products.select("ProductID", F.lit(True).alias("_product")), "ProductID", ["_product"])
+    facts = lookup(facts, stores.select("StoreID", F.lit(True).alias("_store")), "StoreID", ["_store"])
+    return lookup_date(facts, calendar, "OrderDate", ["DateKey"])
+
+
+def keyed_sales(lines: DataFrame) -> DataFrame:
+    """The columns of the fact, and those carried along, from ``sales_lines``."""
+    carried = [c for c in lines.columns if c.startswith(("_order_", "_customer_"))]
+    return (lines
+            .withColumn("SalesKey", surrogate_key("OrderID", "ProductID"))
+            .withColumn("CustomerKey", F.when(F.col("_version").isNotNull(), surrogate_key("CustomerID", "_version")))
+            .withColumn("ProductKey", F.when(F.col("_product"), surrogate_key("ProductID")))
+            .withColumn("StoreKey", F.when(F.col("_store"), surrogate_key("StoreID")))
+            .withColumn("SalesAmount", line_amount("Quantity", "UnitPrice"))
+            .select(*FACT_COLUMNS, *carried)
+            .withColumnsRenamed({c: c.split("_", 2)[2] for c in carried}))
+
+
 def fact_sales(silver_orders: DataFrame, customers: DataFrame, products: DataFrame,
                stores: DataFrame, calendar: DataFrame,
                hot_rows: int = DEFAULT_HOT_ROWS, keep: tuple[str, ...] = (),
@@ -77,21 +113,4 @@ def fact_sales(silver_orders: DataFrame, customers: DataFrame, products: DataFra
     ``customer_take`` names columns of the customer version in force to add, taken in
     the same point-in-time join as the key instead of a second join on it.
     """
-    orders = silver_orders.select(
-        "OrderID", "CustomerID", "ProductID", "StoreID", "OrderDate", "Quantity",
-        "UnitPrice", "OrderStatus", *[F.col(c).alias(f"_order_{c}") for c in keep])
-    extra = [F.col(c).alias(f"_customer_{c}") for c in customer_take]
-    hist = customers.select("CustomerID", "EffectiveStart", "CustomerKey", *extra)
-    facts = join_as_of(orders, hist, ["CustomerID"], "OrderDate", "EffectiveStart",
-                       ["CustomerKey", *[f"_customer_{c}" for c in customer_take]],
-                       hot_rows=hot_rows)
-    facts = lookup(facts, products, "ProductID", ["ProductKey"])
-    facts = lookup(facts, stores, "StoreID", ["StoreKey"])
-    facts = lookup_date(facts, calendar, "OrderDate", ["DateKey"])
-    return (facts
-            .withColumn("SalesKey", surrogate_key("OrderID", "ProductID"))
-            .withColumn("SalesAmount", line_amount("Quantity", "UnitPrice"))
-            .select(*FACT_COLUMNS, *[f"_order_{c}" for c in keep],
-                    *[f"_customer_{c}" for c in customer_take])
-            .withColumnsRenamed({f"_order_{c}": c for c in keep})
-            .withColumnsRenamed({f"_customer_{c}": c for c in customer_take}))
+    return keyed_sales(sales_lines(silver_orders, customers, products, stores, calendar, hot_rows, keep, customer_take))

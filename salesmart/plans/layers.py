@@ -88,11 +88,15 @@ class SalesModel:
         return self._once("dim_date", lambda: gold.dim_date(self.silver_orders))
 
     @property
-    def fact_sales(self) -> DataFrame:
-        return self._once("fact_sales", lambda: gold.fact_sales(
+    def sales_lines(self) -> DataFrame:
+        return self._once("sales_lines", lambda: gold.sales_lines(
             self.silver_orders, self.dim_customer, self.dim_product, self.dim_store,
             self.dim_date, **self.hot_kw))
 
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._once("fact_sales", lambda: gold.keyed_sales(self.sales_lines))
+
 
 def _write(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
     return Lake.in_work_root(spark).write(df, layer, name)

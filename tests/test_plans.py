@@ -51,3 +51,13 @@ def test_filters_reach_the_scan(spark, sf):
 
 def test_calendar_join_is_broadcast(model):
     assert "BroadcastHashJoin" in plan_of(model.fact_sales)
+
+
+def test_join_as_of_shuffles_facts_once(spark):
+    """Also with hot keys, whose facts are spread over time buckets."""
+    from salesmart.operators.asof import join_as_of
+    facts = spark.range(100).selectExpr("id % 3 AS k", "timestamp_seconds(id * 5000) AS t", "id")
+    hist = spark.range(20).selectExpr("id % 3 AS k", "timestamp_seconds(id * 20000) AS s")
+    df = join_as_of(facts, hist, ["k"], "t", "s", ["s"], hot_rows=3)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and df.count() == 100
