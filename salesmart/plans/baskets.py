@@ -16,15 +16,17 @@ from salesmart.session import materialize
 def partners(baskets: DataFrame, basket: list[str], item: str, most: int = 5) -> DataFrame:
     """For each item, the ``most`` items that share most baskets with it.
 
-    ``baskets`` holds each item of a basket once. Pairs are made within a basket only, each
-    once, and counted where they are made before they move; so an item that is in most baskets
-    fills no task. Returns (item, rank, other_id, together, lift): lift compares the shared
-    baskets with those that chance would give.
+    ``baskets`` holds a row per item of a basket; repeats don't matter. Each basket is gathered
+    once. Pairs are made within it, each once, and counted where they are made before they move;
+    so an item that is in most baskets fills no task. Returns (item, rank, other_id, together,
+    lift): lift compares the shared baskets with those that chance would give.
     """
-    held = baskets.groupBy(item).agg(F.count("*").alias("held"))
-    total = baskets.select(*basket).distinct().agg(F.count("*").alias("total"))
-    other = baskets.select(*basket, F.col(item).alias("other_id"))
-    pairs = materialize(baskets.join(other, basket).where(F.col(item) < F.col("other_id"))
+    items = materialize(baskets.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("_items")), "baskets")
+    held = items.select(F.explode("_items").alias(item)).groupBy(item).agg(F.count("*").alias("held"))
+    total = items.agg(F.count("*").alias("total"))
+    pairs = materialize(items.where(F.size("_items") > 1).dropna(subset=basket)
+                        .select("_items", F.posexplode("_items").alias("_at", item))
+                        .select(item, F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("other_id"))
                         .groupBy(item, "other_id").agg(F.count("*").alias("together")), "pairs")
     both = pairs.unionByName(pairs.select(F.col("other_id").alias(item), F.col(item).alias("other_id"), "together"))
     best = Window.partitionBy(item).orderBy(F.desc("together"), "other_id")
@@ -38,11 +40,11 @@ def partners(baskets: DataFrame, basket: list[str], item: str, most: int = 5) ->
 
 def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The five products most often bought with each by the same customer on the same day."""
-    orders = SalesModel.from_feeds(spark, feed_dir).silver_orders
+    orders = SalesModel.from_feeds(spark, feed_dir, materialize=False).silver_orders
     baskets = (orders.where((F.col("CustomerID") != GUEST_CUSTOMER) & F.col("ProductID").isNotNull()
                             & F.col("OrderDate").isNotNull())
-               .select("CustomerID", F.to_date("OrderDate").alias("day"), "ProductID").distinct())
-    return partners(materialize(baskets, "baskets"), ["CustomerID", "day"], "ProductID")
+               .select("CustomerID", F.to_date("OrderDate").alias("day"), "ProductID"))
+    return partners(baskets, ["CustomerID", "day"], "ProductID")
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = with_core(f"""
