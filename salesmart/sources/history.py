@@ -35,11 +35,17 @@ class VersionHistory:
                 self.spark.sql(f"ALTER TABLE {self._next} RENAME TO {self.table}")
         return exists(self.table)
 
+    def exists(self) -> bool:
+        """Whether any load has come yet."""
+        return self._settle()
+
     def add(self, versions: DataFrame) -> None:
         """Append versions; the first load creates the history."""
         self._settle()
         self.lake.ensure_layer(self.layer)
-        versions.write.format(self.lake.fmt).mode("append").saveAsTable(self.table)
+        versions.write.format(self.lake.fmt).options(**self.lake.options).mode("append").saveAsTable(self.table)
+        # A stream writes from a session of its own; this one may know only the earlier files.
+        self.spark.catalog.refreshTable(self.table)
 
     def versions(self) -> DataFrame:
         """Every stored version, repeats included."""
@@ -54,7 +60,7 @@ class VersionHistory:
         """Keep only the current version of each key."""
         if not self._settle():
             return
-        self.current().write.format(self.lake.fmt).saveAsTable(self._next)
+        self.current().write.format(self.lake.fmt).options(**self.lake.options).saveAsTable(self._next)
         self.spark.sql(f"DROP TABLE {self.table}")
         self._settle()
 
