@@ -4,7 +4,9 @@ A dimension that can grow with the data (products, stores) is joined without a h
 adaptive execution measures it at run time and broadcasts it only when it is small,
 and falls back to a sort-merge join otherwise. The calendar has one row per day of the
 order span, which does not grow with data volume; its row count is checked (one small
-aggregate) and it is broadcast only under ``MAX_BROADCAST_DAYS``.
+aggregate) and it is broadcast only under ``MAX_BROADCAST_DAYS``. Where only the presence of an
+id counts, far larger dimensions fit: ids are broadcast up to ``MAX_BROADCAST_IDS``, which
+saves a shuffle of all facts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,16 @@ def lookup(facts: DataFrame, dim: DataFrame, on: str | list[str], take: list[str
 
 MAX_BROADCAST_DAYS = 1_000_000
 
+# Some 100 bytes each in memory, on the driver while they are sent and on every executor.
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def mark_known(facts: DataFrame, dim: DataFrame, on: str, mark: str) -> DataFrame:
+    """Add ``mark``: true where ``dim`` has the id ``on``, else NULL. ``dim`` must be unique on it."""
+    ids = dim.select(on)
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return lookup(facts, ids.withColumn(mark, F.lit(True)), on, [mark])
+
 
 def calendar_side(calendar: DataFrame) -> DataFrame:
     """The calendar marked for broadcast when its checked row count allows it."""

@@ -19,7 +19,7 @@ from salesmart.functions.keys import surrogate_key
 from salesmart.functions.types import line_amount
 from salesmart.operators.asof import join_as_of
 from salesmart.operators.dates import date_bounds, date_spine
-from salesmart.operators.lookup import lookup, lookup_date
+from salesmart.operators.lookup import lookup_date, mark_known
 from salesmart.operators.skew import DEFAULT_HOT_ROWS
 from salesmart.operators.versions import history, tie_columns
 from salesmart.plans.feeds import CUSTOMERS, LINEAGE, conform
@@ -85,8 +85,8 @@ def sales_lines(silver_orders: DataFrame, customers: DataFrame, products: DataFr
     facts = join_as_of(orders, hist, ["CustomerID"], "OrderDate", "_version",
                        ["_version", *[f"_customer_{c}" for c in customer_take]],
                        hot_rows=hot_rows)
-    facts = lookup(facts, products.select("ProductID", F.lit(True).alias("_product")), "ProductID", ["_product"])
-    facts = lookup(facts, stores.select("StoreID", F.lit(True).alias("_store")), "StoreID", ["_store"])
+    facts = mark_known(facts, products, "ProductID", "_product")
+    facts = mark_known(facts, stores, "StoreID", "_store")
     return lookup_date(facts, calendar, "OrderDate", ["DateKey"])
 
 

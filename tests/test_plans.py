@@ -61,3 +61,16 @@ def test_join_as_of_shuffles_facts_once(spark):
     df = join_as_of(facts, hist, ["k"], "t", "s", ["s"], hot_rows=3)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and df.count() == 100
+
+
+def test_ids_of_large_dimensions_do_not_shuffle_facts(spark):
+    from salesmart.operators.lookup import mark_known
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        facts = spark.range(100).selectExpr("nullif(id, 0) AS ProductID")
+        df = mark_known(facts, spark.range(50).withColumnRenamed("id", "ProductID"), "ProductID", "known")
+        assert "SortMergeJoin" not in plan_of(df)
+        assert df.where("known").count() == 49 and df.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
