@@ -32,7 +32,8 @@ from salesmart.operators.versions import history, latest, tie_columns, tie_order
 from salesmart.plans import gold
 from salesmart.plans.feeds import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES, conform, \
     load_feed, with_amount
-from salesmart.plans.gold import DIM_CUSTOMER_COLUMNS, FACT_COLUMNS
+from salesmart.plans.gold import DIM_CUSTOMER_COLUMNS
+from salesmart.plans.sales_history import SalesHistory
 from salesmart.plans.silver import chosen_versions, silver, silver_columns
 from salesmart.session import materialize, use_utc, work_root
 from salesmart.sources.files import arrow_fs
@@ -258,7 +259,8 @@ def fact_sales_upsert(spark: SparkSession, feed_dir: str, repeats: int = 1) -> D
 
     order_state = BucketedTable(lake, "silver", "upsert_orders_state", list(ORDERS.keys))
     versions, dim = _customer_tables(spark, "upsert_")
-    fact = BucketedTable(lake, "gold", "upsert_fact_sales", ["OrderID"])
+    fact = SalesHistory(lake, "upsert_sales_lines")
+    fact.drop()
 
     first = ("_001.csv", "_002.csv")
     order_state.create(chosen_versions(batch_filter(raw_orders, first), ORDERS))
@@ -267,7 +269,7 @@ def fact_sales_upsert(spark: SparkSession, feed_dir: str, repeats: int = 1) -> D
     dim.create(_customer_history(cust_rows).select(*DIM_CUSTOMER_COLUMNS))
     orders = silver_from_state(order_state.read())
     calendar = lake.write(gold.dim_date(orders), "gold", "upsert_dim_date")
-    fact.create(gold.fact_sales(orders, dim.read(), products, stores, calendar))
+    fact.add(order_state.read(), dim.read(), products, stores, calendar)
 
     for _ in range(repeats):
         order_keys = merge_order_versions(order_state, batch_filter(raw_orders, ("_003.csv",)))
@@ -280,7 +282,6 @@ def fact_sales_upsert(spark: SparkSession, feed_dir: str, repeats: int = 1) -> D
         state = order_state.read()
         by_customer = state.join(cust_keys, "CustomerID", "left_semi").select("OrderID")
         affected = materialize(order_keys.unionByName(by_customer).distinct(), "affected")
-        cur = orders.join(affected, _null_safe(orders, affected, ["OrderID"]), "left_semi")
-        fresh = gold.fact_sales(cur, dim.read(), products, stores, calendar)
-        fact.replace_keys(affected, fresh)
-    return fact.read().select(*FACT_COLUMNS)
+        cur = state.join(affected, _null_safe(state, affected, ["OrderID"]), "left_semi")
+        fact.add(cur, dim.read(), products, stores, calendar)
+    return fact.fact()
